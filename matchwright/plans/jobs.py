@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from matchwright.functions.text import embedding_text, id_text, job_full_text
 from matchwright.operators import features as feat
-from matchwright.operators import labels, profiles, quality, sampling
-from matchwright.session import ensure_checkpoint_dir
+from matchwright.operators import approx, labels, model, profiles, quality, ranking, sampling
+from matchwright.session import ensure_checkpoint_dir, work_path
 from matchwright.sources import tables as src
 from matchwright.sources.vectors import wide_to_vectors
 
@@ -248,3 +248,129 @@ def scoring_features_latest_row(spark: SparkSession, base_dir: str) -> DataFrame
                                             _t(spark, base_dir, "job_text"),
                                             _t(spark, base_dir, "experience", True),
                                             job_vectors(spark, base_dir), applicant_vectors(spark, base_dir))
+
+
+# ---------------------------------------------------------------- models and scoring
+
+def candidate_features(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Feature rows of the pairs to score that have both vectors (label null)."""
+    pairs = _t(spark, base_dir, "candidate_pairs")
+    return (match_feature_table(spark, base_dir, pairs=pairs, as_of=as_of)
+            .where(F.col("has_both_embeds") == 1))
+
+
+def match_probability(spark: SparkSession, base_dir: str, coefficients=None,
+                      intercept: float = model.DEFAULT_INTERCEPT) -> DataFrame:
+    """Logistic match probability per scored pair from fixed coefficients."""
+    scored = model.score_fixed(candidate_features(spark, base_dir), coefficients, intercept)
+    return scored.select("applicant_id", "job_id", "match_probability")
+
+
+def predicted_match_class(spark: SparkSession, base_dir: str, coefficients=None,
+                          intercept: float = model.DEFAULT_INTERCEPT) -> DataFrame:
+    """Class 1 where the fixed-coefficient match probability exceeds one half."""
+    scored = model.score_fixed(candidate_features(spark, base_dir), coefficients, intercept)
+    return scored.select("applicant_id", "job_id", "prediction")
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report of fixed-model predictions against membership in the ground truth."""
+    scored = model.score_fixed(candidate_features(spark, base_dir))
+    truth = ground_truth_pairs(spark, base_dir).select(*labels.PAIR, F.lit(1).alias("_pos"))
+    rows = scored.join(truth, labels.PAIR, "left").withColumn("label", F.coalesce("_pos", F.lit(0)))
+    return model.classification_report(rows)
+
+
+def model_save_reload(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Save the fixed logistic model, load it back and score with the copy."""
+    path = model_path or work_path(spark, "fixed_match_model")
+    model.save_model(model.fixed_logistic_model(), path)
+    reloaded = model.load_model(path)
+    return model.apply_model(reloaded, candidate_features(spark, base_dir)).select(
+        "applicant_id", "job_id", "match_probability")
+
+
+def _training_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labeled feature table with a row key, written once to the work folder."""
+    ensure_checkpoint_dir(spark)
+    ft = match_feature_table(spark, base_dir, keep_row_key=True).where(F.col("embedding_similarity").isNotNull())
+    path = work_path(spark, "match_features")
+    ft.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def logistic_match_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients of the logistic match model fitted on all feature rows."""
+    fitted = model.fit_logistic(_training_features(spark, base_dir))
+    return model.coefficient_table(spark, fitted)
+
+
+def match_model_train(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                      seed: int = 42) -> DataFrame:
+    """Split 80/20, fit the logistic model, save it, report holdout quality."""
+    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed)
+    train = ft.where(F.col("split") == "train")
+    test = ft.where(F.col("split") == "test")
+    fitted = model.fit_logistic(train)
+    path = model_path or work_path(spark, "match_model")
+    model.save_model(fitted, path)
+    return model.classification_report(model.apply_model(fitted, test))
+
+
+def candidate_pair_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every candidate pair with both vectors using a saved match model.
+
+    Without ``model_path`` the model is first trained and saved by
+    ``match_model_train``; scoring always loads it back from storage.
+    """
+    if model_path is None:
+        model_path = work_path(spark, "match_model")
+        match_model_train(spark, base_dir, model_path=model_path).collect()
+    fitted = model.load_model(model_path)
+    return model.apply_model(fitted, candidate_features(spark, base_dir)).select(
+        "applicant_id", "job_id", "match_probability")
+
+
+def boosted_trees_match_fit(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Boosted-tree alternative to the logistic model, scored on the holdout rows."""
+    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed)
+    fitted = model.fit_boosted_trees(ft.where(F.col("split") == "train"), seed)
+    scored = model.apply_model(fitted, ft.where(F.col("split") == "test"))
+    return scored.select("applicant_id", "job_id", "label", "match_probability", "prediction")
+
+
+# ---------------------------------------------------------------- ranking
+
+def top_jobs_per_applicant(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k best-scored postings of each applicant."""
+    return ranking.top_k_per_group(match_probability(spark, base_dir), "applicant_id", "job_id",
+                                   "match_probability", k)
+
+
+def top_applicants_per_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k best-scored applicants of each posting."""
+    return (ranking.top_k_per_group(match_probability(spark, base_dir), "job_id", "applicant_id",
+                                    "match_probability", k)
+            .select("job_id", "applicant_id", "match_probability", "rank"))
+
+
+def nearest_jobs_by_embedding(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Exact k most similar postings per applicant with a vector."""
+    return ranking.nearest_jobs(applicant_vectors(spark, base_dir), job_vectors(spark, base_dir), k)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_viewers_per_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct viewers per posting."""
+    return approx.approx_distinct_viewers(_t(spark, base_dir, "job_views"))
+
+
+def approx_view_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 view duration per posting."""
+    return approx.approx_duration_percentiles(_t(spark, base_dir, "job_views"))
+
+
+def approx_popular_view_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles with at least one percent of all titled views."""
+    return approx.popular_view_titles(_t(spark, base_dir, "job_views"))
