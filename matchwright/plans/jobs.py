@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from matchwright.functions.text import embedding_text, id_text, job_full_text
 from matchwright.operators import features as feat
 from matchwright.operators import approx, labels, model, profiles, quality, ranking, sampling
-from matchwright.session import ensure_checkpoint_dir, work_path
+from matchwright.session import ensure_checkpoint_dir, table_path, work_path
+from matchwright.sources import storage
 from matchwright.sources import tables as src
+from matchwright.streaming import views as streams
 from matchwright.sources.vectors import wide_to_vectors
 
 
@@ -374,3 +376,73 @@ def approx_view_duration_percentiles(spark: SparkSession, base_dir: str) -> Data
 def approx_popular_view_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles with at least one percent of all titled views."""
     return approx.popular_view_titles(_t(spark, base_dir, "job_views"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+    folder, glob = storage.stream_location(spark, table_path(base_dir, name))
+    return streams.read_stream(spark, folder, schema, glob)
+
+
+def views_stream_ingest(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                        checkpoint_root: str | None = None) -> DataFrame:
+    """Stream the views into a de-duplicated clean table plus a quarantine table.
+
+    Returns the clean table.  Rerunning with the same folders resumes from the
+    checkpoint and adds nothing twice.
+    """
+    out_root = out_root or work_path(spark, "views_ingest")
+    checkpoint_root = checkpoint_root or f"{out_root}/_checkpoints"
+    clean, _ = streams.ingest_views(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
+                                    out_root, checkpoint_root)
+    return spark.read.schema(streams.VIEW_SCHEMA).parquet(clean)
+
+
+def job_view_counts_hourly(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Views and distinct viewers per posting and event-time hour, from the stream."""
+    out_root = out_root or work_path(spark, "hourly_counts")
+    streams.write_batch_partials(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
+                                 streams.hourly_viewer_partials, f"{out_root}/partials", f"{out_root}/_checkpoint")
+    partials = streams.read_partials(spark, f"{out_root}/partials", streams.HOURLY_PARTIAL_SCHEMA)
+    return streams.hourly_counts_from_partials(partials)
+
+
+def trending_jobs_sliding(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                          top: int = 5) -> DataFrame:
+    """Most viewed postings per sliding hour window (every 15 minutes), from the stream."""
+    out_root = out_root or work_path(spark, "trending")
+    streams.write_batch_partials(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
+                                 streams.sliding_partials, f"{out_root}/partials", f"{out_root}/_checkpoint")
+    partials = streams.read_partials(spark, f"{out_root}/partials", streams.SLIDING_PARTIAL_SCHEMA)
+    return streams.trending_from_partials(partials, top)
+
+
+def job_view_sessions(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Browsing sessions (30-minute inactivity gap) over the streamed views."""
+    out_root = out_root or work_path(spark, "sessions")
+    streams.write_batch_partials(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
+                                 streams.session_event_partials, f"{out_root}/partials", f"{out_root}/_checkpoint")
+    events = streams.read_partials(spark, f"{out_root}/partials", streams.SESSION_PARTIAL_SCHEMA)
+    return streams.view_sessions(events)
+
+
+def streaming_view_positives(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Distinct view pairs, label 1, with their first view, maintained from the stream."""
+    out_root = out_root or work_path(spark, "view_positives")
+    streams.stream_view_positives(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
+                                  f"{out_root}/table", f"{out_root}/_checkpoint")
+    return storage.VersionedTable(spark, f"{out_root}/table").read()
+
+
+def interest_stream_positives(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Interest-title positives, label 1, maintained from the interest stream."""
+    out_root = out_root or work_path(spark, "interest_positives")
+    streams.stream_interest_positives(_stream(spark, base_dir, "interests", streams.INTEREST_SCHEMA),
+                                      _t(spark, base_dir, "jobs"), f"{out_root}/table", f"{out_root}/_checkpoint")
+    return storage.VersionedTable(spark, f"{out_root}/table").read()
+
+
+def late_view_rows(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
+    """View rows that a one-hour event-time watermark would discard."""
+    return streams.late_rows(_t(spark, base_dir, "job_views", True), delay)
