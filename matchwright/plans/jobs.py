@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchwright.functions.text import embedding_text, id_text, job_full_text
+from matchwright.operators import embedding
 from matchwright.operators import features as feat
 from matchwright.operators import approx, labels, model, profiles, quality, ranking, sampling
 from matchwright.session import ensure_checkpoint_dir, table_path, work_path
+from matchwright.sources import csv as csv_io
 from matchwright.sources import storage
 from matchwright.sources import tables as src
 from matchwright.streaming import views as streams
-from matchwright.sources.vectors import wide_to_vectors
+from matchwright.sources.tables import SRC_ORDER
+from matchwright.sources.vectors import (dimension_columns, vector_width, wide_to_long, wide_to_vectors,
+                                         write_wide_vectors)
 
 
 def _t(spark: SparkSession, base_dir: str, name: str, order: bool = False) -> DataFrame:
@@ -446,3 +450,114 @@ def interest_stream_positives(spark: SparkSession, base_dir: str, out_root: str
 def late_view_rows(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
     """View rows that a one-hour event-time watermark would discard."""
     return streams.late_rows(_t(spark, base_dir, "job_views", True), delay)
+
+
+# ---------------------------------------------------------------- vectors and encoders
+
+def text_embedding(spark: SparkSession, base_dir: str, encoder=None) -> DataFrame:
+    """Each posting row's encoder input text with its unit vector."""
+    enc = embedding.resolve_encoder(spark, encoder)
+    jobs = _t(spark, base_dir, "jobs").select(id_text("job_id").alias("job_id"),
+                                              embedding_text("title", "job_description").alias("text"))
+    return embedding.encode(jobs, "text", enc)
+
+
+def _write_and_read_vectors(spark: SparkSession, df: DataFrame, id_col: str, path: str) -> DataFrame:
+    """Write vectors wide (one float column per dimension) and read them back."""
+    df = df.persist()
+    write_wide_vectors(df, id_col, path)
+    df.unpersist()
+    wide = spark.read.parquet(path)
+    return wide.select(id_col, F.array(*[F.col(c) for c in dimension_columns(wide, id_col)]).alias("embedding"))
+
+
+def job_vectors_build(spark: SparkSession, base_dir: str, encoder=None, out_path: str | None = None) -> DataFrame:
+    """Encode every posting row (title + description) and store the vectors wide."""
+    vectors = text_embedding(spark, base_dir, encoder).select("job_id", "embedding")
+    return _write_and_read_vectors(spark, vectors, "job_id", out_path or work_path(spark, "job_vectors"))
+
+
+def applicant_vectors_build(spark: SparkSession, base_dir: str, encoder=None,
+                            out_path: str | None = None) -> DataFrame:
+    """Encode each applicant's latest-ended position and store the vectors wide."""
+    enc = embedding.resolve_encoder(spark, encoder)
+    chosen = profiles.latest_by_end_date(_t(spark, base_dir, "experience", True))
+    texts = chosen.select(id_text("applicant_id").alias("applicant_id"),
+                          embedding_text("position_name", "job_description").alias("text"))
+    vectors = embedding.encode(texts, "text", enc).select("applicant_id", "embedding")
+    return _write_and_read_vectors(spark, vectors, "applicant_id", out_path or work_path(spark, "applicant_vectors"))
+
+
+def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, table_root: str | None = None) -> DataFrame:
+    """Encode postings the ground truth needs but the vector table lacks, and
+    merge them into a versioned copy of the posting vector table.
+
+    Added postings use their last jobs row in file order.  Stored vectors are
+    kept exactly; a rerun finds nothing to add and changes nothing.
+    """
+    root = table_root or work_path(spark, "job_vectors_backfill")
+    store = storage.VersionedTable(spark, root)
+    stored = store.read()
+    if stored is None:
+        stored = job_vectors(spark, base_dir)
+    width = vector_width(stored)
+    enc = embedding.resolve_encoder(spark, encoder, dim_hint=width or 384)
+    needed = ground_truth_pairs(spark, base_dir).select("job_id").distinct()
+    lacking = needed.join(stored.select("job_id"), "job_id", "left_anti")
+    jobs = _t(spark, base_dir, "jobs", True)
+    last_rows = (jobs.groupBy(id_text("job_id").alias("job_id"))
+                     .agg(F.max_by(embedding_text("title", "job_description"), SRC_ORDER).alias("text")))
+    added = embedding.encode(last_rows.join(lacking, "job_id", "left_semi"), "text", enc).select("job_id", "embedding")
+    if width:
+        added = added.withColumn("embedding", F.when(F.size("embedding") == F.lit(width), F.col("embedding"))
+                                 .otherwise(F.raise_error(F.lit("encoder width differs from the stored vectors"))))
+    store.commit(stored.select("job_id", "embedding").unionByName(added))
+    return store.read()
+
+
+def wide_vector_sink(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write applicant vectors wide, read them back in long (id, dim, value) form."""
+    path = out_path or work_path(spark, "applicant_vectors_wide")
+    write_wide_vectors(applicant_vectors(spark, base_dir), "applicant_id", path)
+    return wide_to_long(spark.read.parquet(path), "applicant_id")
+
+
+def csv_export(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the postings as CSV, replacing earlier output, and read it back as text."""
+    path = out_path or work_path(spark, "jobs_csv")
+    csv_io.write_csv(_t(spark, base_dir, "jobs"), path)
+    return csv_io.read_csv_text(spark, path)
+
+
+# ---------------------------------------------------------------- upserts
+
+def job_postings_latest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Upsert the posting export into a one-row-per-posting table.
+
+    Each stored row keeps its ordering key (updated_at, then load sequence and
+    file position), so applying exports in several batches gives the same table
+    as applying them at once, and rerunning an export changes nothing.
+    """
+    root = table_root or work_path(spark, "postings")
+    store = storage.VersionedTable(spark, root)
+    stored = store.read()
+    seq = 0 if stored is None else (stored.agg(F.max("_load_seq")).first()[0] or 0) + 1
+    batch = (_t(spark, base_dir, "jobs", True)
+             .withColumn("_order", F.struct(F.lit(seq).alias("seq"), F.col(SRC_ORDER).alias("pos")))
+             .withColumn("_load_seq", F.lit(seq)).drop(SRC_ORDER))
+    if stored is not None:
+        batch = stored.unionByName(batch)
+    merged = profiles.latest_postings(batch, "_order")
+    store.commit(merged)
+    return store.read().select(*profiles.JOB_COLUMNS)
+
+
+def labeled_pairs_merge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the ground-truth positives into a stored labeled pair table."""
+    root = table_root or work_path(spark, "labeled_pairs")
+    return labels.upsert_positive_pairs(spark, root, ground_truth_pairs(spark, base_dir))
+
+
+def approx_nearest_jobs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Approximate k most similar postings per applicant (clustered search)."""
+    return ranking.approx_nearest_jobs(applicant_vectors(spark, base_dir), job_vectors(spark, base_dir), k)
