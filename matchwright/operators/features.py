@@ -64,6 +64,13 @@ def pair_embedding_similarity(pairs: DataFrame, job_vectors: DataFrame,
             .select("applicant_id", "job_id", "embedding_similarity", "has_both_embeds"))
 
 
+def vector_pair_cosine(pairs: DataFrame, job_vectors: DataFrame, applicant_vectors: DataFrame) -> DataFrame:
+    """Cosine of the two vectors for each distinct pair that has both."""
+    p = pair_ids(pairs).select("applicant_id", "job_id").distinct()
+    return (attach_similarity(p, job_vectors, applicant_vectors, drop_missing=True)
+            .select("applicant_id", "job_id", F.col("embedding_similarity").alias("cosine")))
+
+
 def posting_context(jobs: DataFrame, with_row_key: bool = False) -> DataFrame:
     """Per jobs row: job_id as text, city, state_code and the full posting text.
 
