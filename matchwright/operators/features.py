@@ -76,14 +76,17 @@ def posting_context(jobs: DataFrame, with_row_key: bool = False) -> DataFrame:
 
     With ``with_row_key`` the row's file position is kept as text (``_job_row``).
     """
-    cols = [id_text("job_id").alias("job_id"), "city", "state_code", job_full_text().alias("text")]
+    text = job_full_text()
+    cols = [id_text("job_id").alias("job_id"), "city", "state_code", text.alias("text"),
+            F.lower(missing_to_empty(text)).alias("_text_lc")]
     if with_row_key:
         cols.append(F.to_json(F.struct(F.col(SRC_ORDER))).alias("_job_row"))
     return jobs.select(*cols)
 
 
 def location_flags(df: DataFrame, job_state="state_code", job_city="city", text="text",
-                   app_state="exp_last_state", app_city="exp_last_city") -> DataFrame:
+                   app_state="exp_last_state", app_city="exp_last_city",
+                   text_lower: str | None = None) -> DataFrame:
     """Add state_match, city_match and location_match.
 
     state/city: lower-cased equality with missing values read as '' and no
@@ -93,11 +96,12 @@ def location_flags(df: DataFrame, job_state="state_code", job_city="city", text=
     def low(c):
         return F.lower(missing_to_empty(c))
 
+    haystack = low(text) if text_lower is None else F.coalesce(F.col(text_lower), F.lit(""))
     return (df.withColumn("state_match", (low(job_state) == low(app_state)).cast("int"))
               .withColumn("city_match", (low(job_city) == low(app_city)).cast("int"))
               .withColumn("location_match",
                           F.when(is_missing(app_city), F.lit(0))
-                           .otherwise(F.contains(low(text), F.lower(F.col(app_city))).cast("int"))))
+                           .otherwise(F.contains(haystack, F.lower(F.col(app_city))).cast("int"))))
 
 
 def pair_location_flags(pairs: DataFrame, jobs: DataFrame, experience: DataFrame,
@@ -107,8 +111,8 @@ def pair_location_flags(pairs: DataFrame, jobs: DataFrame, experience: DataFrame
     joined = (pair_ids(pairs).select("applicant_id", "job_id")
               .join(posting_context(jobs), "job_id", "left")
               .join(profile, "applicant_id", "left"))
-    return location_flags(joined).select("applicant_id", "job_id", "state_match", "city_match",
-                                         "location_match")
+    return location_flags(joined, text_lower="_text_lc").select(
+        "applicant_id", "job_id", "state_match", "city_match", "location_match")
 
 
 def feature_table(pairs: DataFrame, jobs: DataFrame, experience: DataFrame, interests: DataFrame,
@@ -132,7 +136,7 @@ def feature_table(pairs: DataFrame, jobs: DataFrame, experience: DataFrame, inte
            .join(interest, "applicant_id", "left")
            .join(posting, "job_id", "left"))
     df = attach_similarity(df, job_vectors, applicant_vectors)
-    df = location_flags(df)
+    df = location_flags(df, text_lower="_text_lc")
     df = (df.withColumn("exp_years_total", F.coalesce("exp_years_total", F.lit(DEFAULT_YEARS)))
             .withColumn("exp_recency_days",
                         F.coalesce("exp_recency_days", F.lit(DEFAULT_RECENCY_DAYS).cast("bigint")))

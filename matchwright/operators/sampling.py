@@ -126,15 +126,13 @@ def negatives_global(positives: DataFrame, applicant_pool: DataFrame, job_pool:
     at most a few times the output, so it is enumerated and ranked by hash.
     """
     apps = dense_index(applicant_pool.select(id_text("applicant_id").alias("applicant_id")),
-                       "applicant_id", "a_idx", seed)
-    jobs = dense_index(job_pool.select(id_text("job_id").alias("job_id")), "job_id", "j_idx", seed)
+                       "applicant_id", "a_idx", seed).persist()
+    jobs = dense_index(job_pool.select(id_text("job_id").alias("job_id")), "job_id", "j_idx", seed).persist()
     pos = (positives.where(F.col("label") == 1)
                     .select(id_text("applicant_id").alias("applicant_id"), id_text("job_id").alias("job_id"))
                     .distinct())
-    n_a = apps.count()
-    n_j = jobs.count()
-    n_pos = pos.count()
-    in_space = pos.join(apps, "applicant_id", "left_semi").join(jobs, "job_id", "left_semi").count()
+    in_space_pos = pos.join(apps, "applicant_id", "left_semi").join(jobs, "job_id", "left_semi")
+    n_a, n_j, n_pos, in_space = _counts(apps, jobs, pos, in_space_pos)
     space = n_a * n_j
     eligible = space - in_space
     target = min(neg_per_pos * n_pos, eligible)
@@ -167,6 +165,16 @@ def negatives_global(positives: DataFrame, applicant_pool: DataFrame, job_pool:
     raise RuntimeError("negative sampling did not reach its target; raise max_rounds")
 
 
+def _counts(*frames: DataFrame) -> list[int]:
+    """Row counts of several frames in one Spark job."""
+    parts = [f.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, f in enumerate(frames)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    got = dict((r["i"], r["n"]) for r in out.collect())
+    return [int(got[i]) for i in range(len(frames))]
+
+
 def _enumerate_pairs(apps: DataFrame, jobs: DataFrame, n_j: int, chunk: int = 4096) -> DataFrame:
     """Every (applicant, posting) of two small pools, generated in chunks.
 
@@ -198,7 +206,7 @@ def negatives_per_applicant(views: DataFrame, job_pool: DataFrame, k: int = 5, s
       ``row_number`` filter is trimmed map-side before its shuffle.
     """
     spark = views.sparkSession
-    jobs = dense_index(job_pool.select(id_text("job_id").alias("job_id")), "job_id", "j_idx", seed)
+    jobs = dense_index(job_pool.select(id_text("job_id").alias("job_id")), "job_id", "j_idx", seed).persist()
     n_j = jobs.count()
     schema = "applicant_id string, job_id string, label int"
     viewed = (views.select(id_text("applicant_id").alias("applicant_id"), id_text("job_id").alias("job_id"))
@@ -240,18 +248,18 @@ def negatives_per_applicant(views: DataFrame, job_pool: DataFrame, k: int = 5, s
                        .withColumn("j_idx", _draw_index(seed, "v", n_j, "applicant_id", "draw"))
                        .join(jobs, "j_idx")
                        .join(known, PAIR, "left_anti")
-                       .groupBy("applicant_id", "job_id", "want").agg(F.min("draw").alias("draw")))
-        firsts = cand if chosen is None else chosen.unionByName(cand).groupBy(
-            "applicant_id", "job_id", "want").agg(F.min("draw").alias("draw"))
-        firsts = firsts.checkpoint(eager=True)
+                       .select("applicant_id", "job_id", "want", "draw"))
+        merged = cand if chosen is None else chosen.unionByName(cand)
+        firsts = merged.groupBy("applicant_id", "job_id", "want").agg(F.min("draw").alias("draw")).persist()
         have = firsts.groupBy("applicant_id", "want").agg(F.count(F.lit(1)).alias("n"))
-        pending = have.where(F.col("n") < F.col("want")).select("applicant_id", "want").unionByName(
-            pending.join(have, "applicant_id", "left_anti")).checkpoint(eager=True)
+        short = (have.where(F.col("n") < F.col("want")).select("applicant_id", "want")
+                     .unionByName(pending.join(have, "applicant_id", "left_anti")))
         chosen = firsts
+        if short.count() == 0:
+            break
+        pending = short.persist()
         start += draws_per_round
         draws_per_round *= 2
-        if pending.count() == 0:
-            break
     else:
         raise RuntimeError("per-applicant sampling did not finish; raise max_rounds")
     rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy("draw"))

@@ -299,7 +299,9 @@ def model_save_reload(spark: SparkSession, base_dir: str, model_path: str | None
 def _training_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labeled feature table with a row key, written once to the work folder."""
     ensure_checkpoint_dir(spark)
-    ft = match_feature_table(spark, base_dir, keep_row_key=True).where(F.col("embedding_similarity").isNotNull())
+    ft = (match_feature_table(spark, base_dir, keep_row_key=True)
+          .where(F.col("embedding_similarity").isNotNull())
+          .select("applicant_id", "job_id", "label", "row_key", *feat.FEATURE_ORDER))
     path = work_path(spark, "match_features")
     ft.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
