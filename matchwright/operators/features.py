@@ -80,7 +80,7 @@ def posting_context(jobs: DataFrame, with_row_key: bool = False) -> DataFrame:
     cols = [id_text("job_id").alias("job_id"), "city", "state_code", text.alias("text"),
             F.lower(missing_to_empty(text)).alias("_text_lc")]
     if with_row_key:
-        cols.append(F.to_json(F.struct(F.col(SRC_ORDER))).alias("_job_row"))
+        cols.append(F.col(SRC_ORDER).cast("string").alias("_job_row"))
     return jobs.select(*cols)
 
 

@@ -2,14 +2,17 @@
 
 Raw tables are Parquet folders or files.  Row order carries meaning in a few
 operators ("the last row in file order"), so every scan can attach
-``src_order``: the struct (file path, row index within the file).  It is
-unique, orderable and independent of how Spark later splits or shuffles the
-rows.  Operators only need *some* orderable ``src_order`` column, so tests can
-supply plain integers instead.
+``src_order``: a 64-bit number, the file's position in the sorted file list
+times 2**40 plus the row's index within its file.  It is unique, orderable,
+cheap to shuffle (no path strings travel with the rows) and independent of
+how Spark later splits or shuffles the rows.  Operators only need *some*
+orderable ``src_order`` column, so tests can supply plain integers instead.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +34,42 @@ RAW_TABLES = list(REQUIRED_COLUMNS)
 SRC_ORDER = "src_order"
 
 
-def file_order() -> F.Column:
-    """File order of a Parquet scan: (file path, row index in the file)."""
-    return F.struct(F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
+ROWS_PER_FILE_BITS = 40
+
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/+"
+
+
+def _path_key(c: F.Column) -> F.Column:
+    """A file path without its scheme prefix, the same for both spellings
+    Spark uses ('file:/x' in metadata, 'file:///x' in file listings)."""
+    return F.regexp_replace(c, _SCHEME, "/")
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Attach ``src_order`` (file ordinal << 40 | row index) to a Parquet scan.
+
+    The file list comes from the scan's own listing on the driver (one entry
+    per file, so its size is bounded by the file count, never by the rows); a
+    table of one file needs no lookup at all.
+    """
+    spark = df.sparkSession
+    row = F.col("_metadata.row_index")
+    files = sorted({re.sub(_SCHEME, "/", f) for f in df.inputFiles()})
+    if len(files) <= 1:
+        return df.withColumn(SRC_ORDER, row)
+    ordinals = spark.createDataFrame(list(enumerate(files)), "_file_ordinal long, _file_key string")
+    keyed = (df.withColumn("_file_key", _path_key(F.col("_metadata.file_path")))
+               .withColumn("_file_row", row))
+    joined = keyed.join(F.broadcast(ordinals), "_file_key")
+    order = F.shiftleft(F.col("_file_ordinal"), ROWS_PER_FILE_BITS) + F.col("_file_row")
+    return joined.withColumn(SRC_ORDER, order).drop("_file_key", "_file_ordinal", "_file_row")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                with_order: bool = False) -> DataFrame:
     """Read table ``name`` below ``base_dir``; optionally attach ``src_order``."""
     df = spark.read.parquet(table_path(base_dir, name))
-    if with_order:
-        df = df.withColumn(SRC_ORDER, file_order())
-    return df
+    return with_file_order(df) if with_order else df
 
 
 def missing_columns(df: DataFrame, required: list[str]) -> list[str]:

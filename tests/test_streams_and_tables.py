@@ -87,13 +87,12 @@ def test_view_positive_stream_restarts(spark, data_dir, tmp_path):
 
 def test_late_rows_against_running_max(spark):
     t = pd.Timestamp
-    rows = [(1, 1, t("2024-01-01 10:00"), None, i) for i in range(1)]
     # Invented arrival order: 10:00, 12:00, 10:59 (late), 11:00 (on the edge), 13:30, 12:00 (late).
     starts = ["2024-01-01 10:00", "2024-01-01 12:00", "2024-01-01 10:59", "2024-01-01 11:00",
               "2024-01-01 13:30", "2024-01-01 12:00"]
-    rows = [(1, i, t(s).to_pydatetime(), None, ("f", i)) for i, s in enumerate(starts)]
+    rows = [(1, i, t(s).to_pydatetime(), None, i) for i, s in enumerate(starts)]
     df = spark.createDataFrame(rows, "applicant_id bigint, job_id bigint, view_start timestamp_ntz, "
-                                     "view_end timestamp_ntz, src_order struct<file:string,row:bigint>")
+                                     "view_end timestamp_ntz, src_order bigint")
     got = sorted(r["job_id"] for r in streams.late_rows(df, chunk_rows=2).collect())
     assert got == [2, 5]
 
