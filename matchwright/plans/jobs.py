@@ -49,9 +49,14 @@ def raw_tables_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.table_counts(tables)
 
 
-def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Presence of every required column, from the table schemas alone."""
+def required_columns_check(spark: SparkSession, base_dir: str, fail_on_missing: bool = True) -> DataFrame:
+    """Presence of every required column, from the table schemas alone.
+
+    With ``fail_on_missing`` the job fails naming every absent column.
+    """
     tables = {n: _t(spark, base_dir, n) for n in src.RAW_TABLES}
+    if fail_on_missing:
+        src.check_required(tables)
     return src.required_columns_report(spark, tables)
 
 
@@ -84,12 +89,29 @@ def vectors_last_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- labels
 
-def ground_truth_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct positive pairs from views and interest-title matches."""
+def positives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct positive pairs from views and interest-title matches (lazy)."""
     return labels.ground_truth_pairs(_t(spark, base_dir, "job_views"), _t(spark, base_dir, "interests"),
                                      _t(spark, base_dir, "jobs"))
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet (replacing earlier output) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ground_truth_pairs(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the positive pair table and its counts by source; return the pairs.
+
+    ``out_root`` receives ``pairs`` and ``source_counts``.
+    """
+    root = out_root or work_path(spark, "ground_truth")
+    pairs = _write(positives(spark, base_dir), f"{root}/pairs")
+    _write(positive_source_counts(spark, base_dir), f"{root}/source_counts")
+    return pairs
+
+
 def positive_source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive pair counts: total, from views, from interests."""
     return labels.positive_source_counts(_t(spark, base_dir, "job_views"),
@@ -104,22 +126,28 @@ def interest_title_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def negatives_global(spark: SparkSession, base_dir: str, neg_per_pos: int = 3, seed: int = 42) -> DataFrame:
     """Uniform negative pairs, ``neg_per_pos`` per positive, excluding positives."""
     ensure_checkpoint_dir(spark)
-    positives = ground_truth_pairs(spark, base_dir)
-    return sampling.negatives_global(positives, _t(spark, base_dir, "experience"),
+    return sampling.negatives_global(positives(spark, base_dir), _t(spark, base_dir, "experience"),
                                      _t(spark, base_dir, "jobs"), neg_per_pos, seed)
 
 
-def labeled_pairs_global(spark: SparkSession, base_dir: str, neg_per_pos: int = 3, seed: int = 42) -> DataFrame:
-    """Positives plus globally sampled negatives: the labeled training pairs.
+def labeled_pairs(spark: SparkSession, base_dir: str, neg_per_pos: int = 3, seed: int = 42) -> DataFrame:
+    """Positives plus globally sampled negatives (lazy).
 
-    The positives are materialized once (checkpointed) so the sampler's counts
-    and the final union read the same rows.
+    The positives are kept in memory for the sampler's counts and the final
+    union; they are deterministic, so a lost cached block is recomputed exactly.
     """
     ensure_checkpoint_dir(spark)
-    positives = ground_truth_pairs(spark, base_dir).checkpoint(eager=True)
-    negatives = sampling.negatives_global(positives, _t(spark, base_dir, "experience"),
+    pos = positives(spark, base_dir).persist()
+    negatives = sampling.negatives_global(pos, _t(spark, base_dir, "experience"),
                                           _t(spark, base_dir, "jobs"), neg_per_pos, seed)
-    return positives.select(*labels.PAIR, "label").unionByName(negatives)
+    return pos.select(*labels.PAIR, "label").unionByName(negatives)
+
+
+def labeled_pairs_global(spark: SparkSession, base_dir: str, neg_per_pos: int = 3, seed: int = 42,
+                         out_path: str | None = None) -> DataFrame:
+    """The labeled training pairs (positives plus global negatives), written to
+    their own table so the positives they were drawn against stay untouched."""
+    return _write(labeled_pairs(spark, base_dir, neg_per_pos, seed), out_path or work_path(spark, "labeled_pairs"))
 
 
 def negatives_per_applicant(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -129,9 +157,14 @@ def negatives_per_applicant(spark: SparkSession, base_dir: str, k: int = 5, seed
                                             k, seed)
 
 
-def labeled_pairs_by_views(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+def labeled_pairs_by_views(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42,
+                           out_root: str | None = None) -> DataFrame:
     """View positives plus per-viewer negatives, widened with posting, posting
-    text and interest columns (a pair repeats per combination of matches)."""
+    text and interest columns (a pair repeats per combination of matches).
+
+    The inputs' profiles (types, nulls, repeats) and the wide table are written
+    below ``out_root``; the written wide table is returned.
+    """
     ensure_checkpoint_dir(spark)
     views = _t(spark, base_dir, "job_views")
     pos = labels.view_pairs(views).withColumn("label", F.lit(1).cast("int"))
@@ -144,15 +177,18 @@ def labeled_pairs_by_views(spark: SparkSession, base_dir: str, k: int = 5, seed:
     it = _t(spark, base_dir, "interests").select(id_text("applicant_id").alias("applicant_id"),
                                                  "position_of_interest", "created_at")
     wide = pairs.join(jobs, "job_id", "left").join(jt, "job_id", "left").join(it, "applicant_id", "left")
-    return wide.select("applicant_id", "job_id", "label", "title", "position", "company", "industry",
+    wide = wide.select("applicant_id", "job_id", "label", "title", "position", "company", "industry",
                        "city", "state_name", "state_code", "job_description", "requirements",
                        "updated_at", "text", "job_text_city", "job_text_state_code",
                        "position_of_interest", "created_at")
+    root = out_root or work_path(spark, "labeled_by_views")
+    _write(raw_table_profiles(spark, base_dir), f"{root}/input_profiles")
+    return _write(wide, f"{root}/pairs")
 
 
 def train_test_split(spark: SparkSession, base_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Ground-truth pairs split 80/20 by a seeded hash of the pair."""
-    return sampling.train_test_split(ground_truth_pairs(spark, base_dir), labels.PAIR, test_fraction, seed)
+    return sampling.train_test_split(positives(spark, base_dir), labels.PAIR, test_fraction, seed)
 
 
 # ---------------------------------------------------------------- profiles
@@ -200,8 +236,16 @@ def embedding_input_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def pair_embedding_similarity(spark: SparkSession, base_dir: str, drop_missing: bool = False) -> DataFrame:
-    """Cosine similarity and both-vectors flag per candidate pair row."""
+def pair_embedding_similarity(spark: SparkSession, base_dir: str, drop_missing: bool = False,
+                              report_root: str | None = None) -> DataFrame:
+    """Cosine similarity and both-vectors flag per candidate pair row.
+
+    Before returning, the missing-vector rates and the lists of ids without a
+    vector are written below ``report_root`` as reports.
+    """
+    root = report_root or work_path(spark, "vector_gaps")
+    _write(missing_embedding_rates(spark, base_dir), f"{root}/missing_rates")
+    missing_embedding_ids(spark, base_dir, out_root=f"{root}/missing_ids")
     return feat.pair_embedding_similarity(_t(spark, base_dir, "candidate_pairs"), job_vectors(spark, base_dir),
                                           applicant_vectors(spark, base_dir), drop_missing)
 
@@ -212,15 +256,19 @@ def missing_embedding_rates(spark: SparkSession, base_dir: str) -> DataFrame:
                                            job_vectors(spark, base_dir), applicant_vectors(spark, base_dir))
 
 
-def missing_embedding_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Candidate ids lacking a vector, ranked as text per entity."""
-    return quality.missing_embedding_ids(_t(spark, base_dir, "candidate_pairs"),
-                                         job_vectors(spark, base_dir), applicant_vectors(spark, base_dir))
+def missing_embedding_ids(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Candidate ids lacking a vector, ranked as text per entity; one list per
+    entity is written below ``out_root`` (``job`` and ``applicant``)."""
+    root = out_root or work_path(spark, "missing_ids")
+    ids = quality.missing_embedding_ids(_t(spark, base_dir, "candidate_pairs"),
+                                        job_vectors(spark, base_dir), applicant_vectors(spark, base_dir))
+    parts = [_write(ids.where(F.col("entity") == e), f"{root}/{e}") for e in ("job", "applicant")]
+    return parts[0].unionByName(parts[1])
 
 
 def embedding_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct ids needed by the ground truth, held, missing, and why."""
-    return quality.embedding_coverage(ground_truth_pairs(spark, base_dir), job_vectors(spark, base_dir),
+    return quality.embedding_coverage(positives(spark, base_dir), job_vectors(spark, base_dir),
                                       applicant_vectors(spark, base_dir), _t(spark, base_dir, "jobs"),
                                       _t(spark, base_dir, "experience"))
 
@@ -231,11 +279,16 @@ def pair_location_flags(spark: SparkSession, base_dir: str, as_of=None) -> DataF
                                     _t(spark, base_dir, "experience", True), as_of)
 
 
-def match_feature_table(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None,
-                        as_of=None, keep_row_key: bool = False) -> DataFrame:
-    """Full feature rows for the labeled pairs (default: ``labeled_pairs_global``)."""
+def match_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the full feature rows of the labeled training pairs; return them."""
+    return _write(feature_rows(spark, base_dir), out_path or work_path(spark, "match_features"))
+
+
+def feature_rows(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None,
+                 as_of=None, keep_row_key: bool = False) -> DataFrame:
+    """Full feature rows (lazy) for ``pairs`` (default: the labeled training pairs)."""
     if pairs is None:
-        pairs = labeled_pairs_global(spark, base_dir)
+        pairs = labeled_pairs(spark, base_dir)
     return feat.feature_table(pairs, _t(spark, base_dir, "jobs", keep_row_key),
                               _t(spark, base_dir, "experience", True), _t(spark, base_dir, "interests", True),
                               job_vectors(spark, base_dir), applicant_vectors(spark, base_dir), as_of,
@@ -261,7 +314,7 @@ def scoring_features_latest_row(spark: SparkSession, base_dir: str) -> DataFrame
 def candidate_features(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Feature rows of the pairs to score that have both vectors (label null)."""
     pairs = _t(spark, base_dir, "candidate_pairs")
-    return (match_feature_table(spark, base_dir, pairs=pairs, as_of=as_of)
+    return (feature_rows(spark, base_dir, pairs=pairs, as_of=as_of)
             .where(F.col("has_both_embeds") == 1))
 
 
@@ -282,7 +335,7 @@ def predicted_match_class(spark: SparkSession, base_dir: str, coefficients=None,
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of fixed-model predictions against membership in the ground truth."""
     scored = model.score_fixed(candidate_features(spark, base_dir))
-    truth = ground_truth_pairs(spark, base_dir).select(*labels.PAIR, F.lit(1).alias("_pos"))
+    truth = positives(spark, base_dir).select(*labels.PAIR, F.lit(1).alias("_pos"))
     rows = scored.join(truth, labels.PAIR, "left").withColumn("label", F.coalesce("_pos", F.lit(0)))
     return model.classification_report(rows)
 
@@ -299,7 +352,7 @@ def model_save_reload(spark: SparkSession, base_dir: str, model_path: str | None
 def _training_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labeled feature table with a row key, written once to the work folder."""
     ensure_checkpoint_dir(spark)
-    ft = (match_feature_table(spark, base_dir, keep_row_key=True)
+    ft = (feature_rows(spark, base_dir, keep_row_key=True)
           .where(F.col("embedding_similarity").isNotNull())
           .select("applicant_id", "job_id", "label", "row_key", *feat.FEATURE_ORDER))
     path = work_path(spark, "match_features")
@@ -313,35 +366,42 @@ def logistic_match_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.coefficient_table(spark, fitted)
 
 
+def train_match_model(spark: SparkSession, base_dir: str, model_path: str, seed: int = 42):
+    """Split the training features 80/20, fit the logistic model on the training
+    part and save it to ``model_path``; returns (model, split rows)."""
+    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed).persist()
+    fitted = model.fit_logistic(ft.where(F.col("split") == "train"))
+    model.save_model(fitted, model_path)
+    return fitted, ft
+
+
 def match_model_train(spark: SparkSession, base_dir: str, model_path: str | None = None,
                       seed: int = 42) -> DataFrame:
     """Split 80/20, fit the logistic model, save it, report holdout quality."""
-    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed)
-    train = ft.where(F.col("split") == "train")
-    test = ft.where(F.col("split") == "test")
-    fitted = model.fit_logistic(train)
-    path = model_path or work_path(spark, "match_model")
-    model.save_model(fitted, path)
-    return model.classification_report(model.apply_model(fitted, test))
+    fitted, ft = train_match_model(spark, base_dir, model_path or work_path(spark, "match_model"), seed)
+    return model.classification_report(model.apply_model(fitted, ft.where(F.col("split") == "test")))
 
 
-def candidate_pair_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every candidate pair with both vectors using a saved match model.
+def candidate_pair_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                           out_path: str | None = None) -> DataFrame:
+    """Score every candidate pair with both vectors using a saved match model
+    and write the predictions table.
 
-    Without ``model_path`` the model is first trained and saved by
-    ``match_model_train``; scoring always loads it back from storage.
+    Without ``model_path`` a model is first trained and saved as in
+    ``match_model_train``; scoring always loads the model back from storage.
     """
     if model_path is None:
         model_path = work_path(spark, "match_model")
-        match_model_train(spark, base_dir, model_path=model_path).collect()
+        train_match_model(spark, base_dir, model_path)
     fitted = model.load_model(model_path)
-    return model.apply_model(fitted, candidate_features(spark, base_dir)).select(
+    scored = model.apply_model(fitted, candidate_features(spark, base_dir)).select(
         "applicant_id", "job_id", "match_probability")
+    return _write(scored, out_path or work_path(spark, "predictions"))
 
 
 def boosted_trees_match_fit(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Boosted-tree alternative to the logistic model, scored on the holdout rows."""
-    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed)
+    ft = sampling.train_test_split(_training_features(spark, base_dir), ["row_key"], 0.2, seed).persist()
     fitted = model.fit_boosted_trees(ft.where(F.col("split") == "train"), seed)
     scored = model.apply_model(fitted, ft.where(F.col("split") == "test"))
     return scored.select("applicant_id", "job_id", "label", "match_probability", "prediction")
@@ -438,7 +498,7 @@ def streaming_view_positives(spark: SparkSession, base_dir: str, out_root: str |
     out_root = out_root or work_path(spark, "view_positives")
     streams.stream_view_positives(_stream(spark, base_dir, "job_views", streams.VIEW_SCHEMA),
                                   f"{out_root}/table", f"{out_root}/_checkpoint")
-    return storage.VersionedTable(spark, f"{out_root}/table").read()
+    return streams.first_view_table(spark, f"{out_root}/table")
 
 
 def interest_stream_positives(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -446,7 +506,7 @@ def interest_stream_positives(spark: SparkSession, base_dir: str, out_root: str
     out_root = out_root or work_path(spark, "interest_positives")
     streams.stream_interest_positives(_stream(spark, base_dir, "interests", streams.INTEREST_SCHEMA),
                                       _t(spark, base_dir, "jobs"), f"{out_root}/table", f"{out_root}/_checkpoint")
-    return storage.VersionedTable(spark, f"{out_root}/table").read()
+    return streams.interest_pair_table(spark, f"{out_root}/table")
 
 
 def late_view_rows(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
@@ -504,7 +564,7 @@ def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, tabl
         stored = job_vectors(spark, base_dir)
     width = vector_width(stored)
     enc = embedding.resolve_encoder(spark, encoder, dim_hint=width or 384)
-    needed = ground_truth_pairs(spark, base_dir).select("job_id").distinct()
+    needed = positives(spark, base_dir).select("job_id").distinct()
     lacking = needed.join(stored.select("job_id"), "job_id", "left_anti")
     jobs = _t(spark, base_dir, "jobs", True)
     last_rows = (jobs.groupBy(id_text("job_id").alias("job_id"))
@@ -557,7 +617,7 @@ def job_postings_latest(spark: SparkSession, base_dir: str, table_root: str | No
 def labeled_pairs_merge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the ground-truth positives into a stored labeled pair table."""
     root = table_root or work_path(spark, "labeled_pairs")
-    return labels.upsert_positive_pairs(spark, root, ground_truth_pairs(spark, base_dir))
+    return labels.upsert_positive_pairs(spark, root, positives(spark, base_dir))
 
 
 def approx_nearest_jobs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

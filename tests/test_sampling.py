@@ -31,7 +31,7 @@ def test_global_negatives_dense_space_takes_everything_eligible(spark):
 
 def test_global_negatives_exact_distinct_and_disjoint(spark, data_dir):
     base = str(data_dir / "sf0.01")
-    pos = jobs.ground_truth_pairs(spark, base).persist()
+    pos = jobs.positives(spark, base).persist()
     exp = spark.read.parquet(f"{base}/experience.parquet")
     jb = spark.read.parquet(f"{base}/jobs.parquet")
     neg = sampling.negatives_global(pos, exp, jb, 3, 42).persist()

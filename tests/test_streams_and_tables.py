@@ -80,9 +80,39 @@ def test_view_positive_stream_restarts(spark, data_dir, tmp_path):
         streams.stream_view_positives(streams.read_stream(spark, str(src), streams.VIEW_SCHEMA,
                                                           max_files_per_trigger=1),
                                       f"{root}/table", f"{root}/ck")
-    table = VersionedTable(spark, f"{root}/table").read()
+    table = streams.first_view_table(spark, f"{root}/table").toPandas()
     want = pdf.groupby(["applicant_id", "job_id"])["view_start"].min()
-    assert table.count() == len(want)
+    assert len(table) == len(want)
+    assert not table.duplicated(["applicant_id", "job_id"]).any()
+    got = table.assign(applicant_id=table["applicant_id"].astype("int64"), job_id=table["job_id"].astype("int64"))
+    got = got.set_index(["applicant_id", "job_id"])["first_view_start"].sort_index().astype("datetime64[us]")
+    pd.testing.assert_series_equal(got, want.sort_index().astype("datetime64[us]"), check_names=False)
+
+
+def test_first_view_corrected_by_late_earlier_view(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    t = pd.Timestamp
+    # Invented views: the pair's earliest view arrives in a later file.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([("applicant_id", pa.int64()), ("job_id", pa.int64()), ("title", pa.string()),
+                        ("company", pa.string()), ("view_start", pa.timestamp("us")),
+                        ("view_end", pa.timestamp("us"))])
+
+    def write(rows, name):
+        cols = list(zip(*rows))
+        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       src / name)
+
+    write([(1, 2, "t", "c", t("2024-01-02").to_pydatetime(), None)], "a.parquet")
+    write([(1, 2, "t", "c", t("2024-01-01").to_pydatetime(), None), (1, 3, "t", "c", None, None)], "b.parquet")
+    root = str(tmp_path / "pos")
+    streams.stream_view_positives(streams.read_stream(spark, str(src), streams.VIEW_SCHEMA, max_files_per_trigger=1),
+                                  f"{root}/table", f"{root}/ck")
+    rows = sorted((r["job_id"], r["first_view_start"]) for r in streams.first_view_table(spark, f"{root}/table").collect())
+    assert rows == [("2", t("2024-01-01").to_pydatetime()), ("3", None)]
 
 
 def test_late_rows_against_running_max(spark):
