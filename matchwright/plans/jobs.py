@@ -623,3 +623,18 @@ def labeled_pairs_merge(spark: SparkSession, base_dir: str, table_root: str | No
 def approx_nearest_jobs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Approximate k most similar postings per applicant (clustered search)."""
     return ranking.approx_nearest_jobs(applicant_vectors(spark, base_dir), job_vectors(spark, base_dir), k)
+
+
+# ---------------------------------------------------------------- activity reports
+
+def posting_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per posting: views, distinct viewers, positive pairs and candidate pairs."""
+    return quality.posting_engagement(_t(spark, base_dir, "jobs"), _t(spark, base_dir, "job_views"),
+                                      positives(spark, base_dir), _t(spark, base_dir, "candidate_pairs"))
+
+
+def applicant_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: history rows, views, postings viewed, interests, positives, vector presence."""
+    return quality.applicant_activity(_t(spark, base_dir, "experience"), _t(spark, base_dir, "job_views"),
+                                      _t(spark, base_dir, "interests"), positives(spark, base_dir),
+                                      applicant_vectors(spark, base_dir))

@@ -30,6 +30,8 @@ REFERENCE_SQL_FILES = {
     "job_view_sessions": "view_sessions.sql",
     "streaming_view_positives": "first_view_pairs.sql",
     "views_stream_ingest": "clean_views.sql",
+    "posting_engagement": "posting_engagement.sql",
+    "applicant_activity": "applicant_activity.sql",
 }
 
 

@@ -26,6 +26,8 @@ JOB_FUNCTIONS = {
     "job_view_sessions": jobs.job_view_sessions,
     "streaming_view_positives": jobs.streaming_view_positives,
     "views_stream_ingest": jobs.views_stream_ingest,
+    "posting_engagement": jobs.posting_engagement,
+    "applicant_activity": jobs.applicant_activity,
 }
 
 
