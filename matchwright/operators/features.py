@@ -37,21 +37,29 @@ def _vectors_with_norm(vectors: DataFrame, id_col: str, prefix: str) -> DataFram
 
 
 def attach_similarity(pairs: DataFrame, job_vectors: DataFrame, applicant_vectors: DataFrame,
-                      drop_missing: bool = False, keep_vectors: bool = False) -> DataFrame:
+                      drop_missing: bool = False, keep_vectors: bool = False,
+                      job_side: DataFrame | None = None) -> DataFrame:
     """Add ``embedding_similarity`` and ``has_both_embeds``; row count unchanged.
 
     ``job_vectors``/``applicant_vectors`` hold one vector per trimmed id (see
     ``sources.vectors.wide_to_vectors``).  With ``drop_missing`` only pairs with
-    both vectors are kept (inner joins instead of left joins).
+    both vectors are kept (inner joins instead of left joins).  The applicant
+    side is joined first; ``job_side`` (other per-posting columns, e.g. the
+    posting text) is joined together with the job vectors, so both job_id joins
+    share one shuffle and wide posting columns never travel through a later
+    shuffle by applicant.
     """
     how = "inner" if drop_missing else "left"
     jv = _vectors_with_norm(job_vectors, "job_id", "job")
     av = _vectors_with_norm(applicant_vectors, "applicant_id", "app")
-    out = (pairs.join(jv, "job_id", how).join(av, "applicant_id", how)
-                .withColumn("has_both_embeds",
-                            (F.col("job_vec").isNotNull() & F.col("app_vec").isNotNull()).cast("int"))
-                .withColumn("embedding_similarity",
-                            cosine("job_vec", "app_vec", F.col("job_norm"), F.col("app_norm"))))
+    out = pairs.join(av, "applicant_id", how)
+    if job_side is not None:
+        out = out.join(job_side, "job_id", "left")
+    out = (out.join(jv, "job_id", how)
+              .withColumn("has_both_embeds",
+                          (F.col("job_vec").isNotNull() & F.col("app_vec").isNotNull()).cast("int"))
+              .withColumn("embedding_similarity",
+                          cosine("job_vec", "app_vec", F.col("job_norm"), F.col("app_norm"))))
     drop = ["job_norm", "app_norm"] + ([] if keep_vectors else ["job_vec", "app_vec"])
     return out.drop(*drop)
 
@@ -132,10 +140,8 @@ def feature_table(pairs: DataFrame, jobs: DataFrame, experience: DataFrame, inte
     profile = experience_profile(experience, as_of)
     interest = interest_text(interests)
     posting = posting_context(jobs, with_row_key=keep_row_key)
-    df = (p.join(profile, "applicant_id", "left")
-           .join(interest, "applicant_id", "left")
-           .join(posting, "job_id", "left"))
-    df = attach_similarity(df, job_vectors, applicant_vectors)
+    df = p.join(profile, "applicant_id", "left").join(interest, "applicant_id", "left")
+    df = attach_similarity(df, job_vectors, applicant_vectors, job_side=posting)
     df = location_flags(df, text_lower="_text_lc")
     df = (df.withColumn("exp_years_total", F.coalesce("exp_years_total", F.lit(DEFAULT_YEARS)))
             .withColumn("exp_recency_days",
@@ -158,7 +164,7 @@ def scoring_context_latest_row(pairs: DataFrame, job_text: DataFrame, experience
     latest = latest_by_created_at(experience).select("applicant_id", "exp_last_city", "exp_last_state")
     jt = job_text.select(id_text("job_id").alias("job_id"), "city", "state_code", "text")
     return (pair_ids(pairs).select("applicant_id", "job_id")
-            .join(jt, "job_id", "left").join(latest, "applicant_id", "left")
+            .join(latest, "applicant_id", "left").join(jt, "job_id", "left")
             .select("applicant_id", "job_id", "city", "state_code", "text",
                     "exp_last_city", "exp_last_state"))
 

@@ -59,8 +59,8 @@ def experience_profile(experience: DataFrame, as_of: dt.datetime | str | None =
     Sums whole days (integers) before dividing, so the result does not depend on
     how rows are partitioned.  Needs ``src_order`` for "last in file order".
     """
-    t = with_tenure(experience, as_of)
-    return (t.groupBy(id_text("applicant_id").alias("applicant_id"))
+    t = with_tenure(experience, as_of).withColumn("applicant_id", id_text("applicant_id"))
+    return (t.groupBy("applicant_id")
              .agg(F.coalesce(F.sum("row_days"), F.lit(0)).alias("_days"),
                   _last_present("city").alias("exp_last_city"),
                   _last_present("state_code").alias("exp_last_state"),
@@ -119,7 +119,7 @@ def latest_by_created_at(experience: DataFrame) -> DataFrame:
     key = F.struct(F.col("created_at").isNull().alias("is_null"),
                    F.col("created_at").alias("created"), F.col(SRC_ORDER).alias("order"))
     row = F.struct("position_name", "city", "state_code", "created_at")
-    return (experience.groupBy(id_text("applicant_id").alias("applicant_id"))
+    return (experience.withColumn("applicant_id", id_text("applicant_id")).groupBy("applicant_id")
                       .agg(F.max_by(row, key).alias("r"))
                       .select("applicant_id", F.col("r.position_name").alias("position_name"),
                               F.col("r.city").alias("exp_last_city"),

@@ -237,14 +237,16 @@ def negatives_per_applicant(views: DataFrame, job_pool: DataFrame, k: int = 5, s
     rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy("_key", "job_id"))
     dense_out = grid.withColumn("_r", rank).where(F.col("_r") <= F.col("want")).select(*PAIR)
 
-    # Sparse: rejection draws, extended for applicants still short.
-    draws_per_round = 4 * k + 16
+    # Sparse: rejection draws, extended for applicants still short.  The first
+    # round gives each applicant about 1.5x the draws its unviewed share needs.
+    first = F.ceil(F.col("want") * F.lit(float(n_j)) / (F.lit(n_j) - F.col("v")) * 1.5) + 4
     chosen = None
-    pending = sparse.select("applicant_id", "want")
-    start = 0
+    pending = sparse.select("applicant_id", "want", F.lit(0).cast("bigint").alias("start"),
+                            first.cast("bigint").alias("n_draws"))
     for _ in range(max_rounds):
         cand = (pending.select("applicant_id", "want",
-                               F.explode(F.sequence(F.lit(start), F.lit(start + draws_per_round - 1))).alias("draw"))
+                               F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n_draws") - 1))
+                               .alias("draw"))
                        .withColumn("j_idx", _draw_index(seed, "v", n_j, "applicant_id", "draw"))
                        .join(jobs, "j_idx")
                        .join(known, PAIR, "left_anti")
@@ -252,14 +254,16 @@ def negatives_per_applicant(views: DataFrame, job_pool: DataFrame, k: int = 5, s
         merged = cand if chosen is None else chosen.unionByName(cand)
         firsts = merged.groupBy("applicant_id", "job_id", "want").agg(F.min("draw").alias("draw")).persist()
         have = firsts.groupBy("applicant_id", "want").agg(F.count(F.lit(1)).alias("n"))
-        short = (have.where(F.col("n") < F.col("want")).select("applicant_id", "want")
-                     .unionByName(pending.join(have, "applicant_id", "left_anti")))
+        short = (have.where(F.col("n") < F.col("want")).select("applicant_id")
+                     .unionByName(pending.join(have, "applicant_id", "left_anti").select("applicant_id")))
         chosen = firsts
         if short.count() == 0:
             break
-        pending = short.persist()
-        start += draws_per_round
-        draws_per_round *= 2
+        # Those still short continue the same draw sequence with twice the draws.
+        pending = (pending.join(short, "applicant_id", "left_semi")
+                          .select("applicant_id", "want", (F.col("start") + F.col("n_draws")).alias("start"),
+                                  (F.col("n_draws") * 2).alias("n_draws"))
+                          .persist())
     else:
         raise RuntimeError("per-applicant sampling did not finish; raise max_rounds")
     rank = F.row_number().over(Window.partitionBy("applicant_id").orderBy("draw"))
