@@ -52,6 +52,18 @@ def interest_pairs(interests: DataFrame, jobs: DataFrame) -> DataFrame:
     return interest_title_matches(interests, jobs).select(*PAIR).distinct()
 
 
+def tagged_sources(views: DataFrame, interests: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Distinct positive pairs with flags ``from_view`` / ``from_interest``."""
+    return _tagged_sources(views, interests, jobs)
+
+
+def counts_from_tagged(tagged: DataFrame) -> DataFrame:
+    """``positive_source_counts`` from the output of ``tagged_sources``."""
+    return tagged.agg(F.count(F.lit(1)).alias("total"),
+                      F.count_if("from_view").alias("from_views"),
+                      F.count_if("from_interest").alias("from_interests"))
+
+
 def _tagged_sources(views: DataFrame, interests: DataFrame, jobs: DataFrame) -> DataFrame:
     v = view_pairs(views).withColumn("from_view", F.lit(True)).withColumn("from_interest", F.lit(False))
     i = interest_pairs(interests, jobs).withColumn("from_view", F.lit(False)).withColumn("from_interest", F.lit(True))
@@ -71,10 +83,7 @@ def positive_source_counts(views: DataFrame, interests: DataFrame, jobs: DataFra
     One tagged union and one aggregation: a pair found by both sources counts
     once in the total and once in each source.
     """
-    return (_tagged_sources(views, interests, jobs)
-            .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if("from_view").alias("from_views"),
-                 F.count_if("from_interest").alias("from_interests")))
+    return counts_from_tagged(_tagged_sources(views, interests, jobs))
 
 
 def merge_labels(stored: DataFrame | None, new_positives: DataFrame) -> DataFrame:

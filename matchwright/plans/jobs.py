@@ -107,8 +107,11 @@ def ground_truth_pairs(spark: SparkSession, base_dir: str, out_root: str | None
     ``out_root`` receives ``pairs`` and ``source_counts``.
     """
     root = out_root or work_path(spark, "ground_truth")
-    pairs = _write(positives(spark, base_dir), f"{root}/pairs")
-    _write(positive_source_counts(spark, base_dir), f"{root}/source_counts")
+    tagged = labels.tagged_sources(_t(spark, base_dir, "job_views"), _t(spark, base_dir, "interests"),
+                                   _t(spark, base_dir, "jobs")).persist()
+    pairs = _write(tagged.select(*labels.PAIR, F.lit(1).cast("int").alias("label")), f"{root}/pairs")
+    _write(labels.counts_from_tagged(tagged), f"{root}/source_counts")
+    tagged.unpersist()
     return pairs
 
 
