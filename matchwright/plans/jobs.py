@@ -387,19 +387,28 @@ def match_model_train(spark: SparkSession, base_dir: str, model_path: str | None
 
 
 def candidate_pair_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None,
-                           out_path: str | None = None) -> DataFrame:
+                           out_path: str | None = None, context: str = "profile") -> DataFrame:
     """Score every candidate pair with both vectors using a saved match model
     and write the predictions table.
 
-    Without ``model_path`` a model is first trained and saved as in
-    ``match_model_train``; scoring always loads the model back from storage.
+    ``context="profile"`` builds each pair's features exactly as for training
+    (experience profile, posting text).  ``context="latest_row"`` uses the
+    row-based scorer's features instead: posting-text table, latest-created
+    location and default experience values.  Without ``model_path`` a model is
+    first trained and saved as in ``match_model_train``; scoring always loads
+    the model back from storage.
     """
     if model_path is None:
         model_path = work_path(spark, "match_model")
         train_match_model(spark, base_dir, model_path)
     fitted = model.load_model(model_path)
-    scored = model.apply_model(fitted, candidate_features(spark, base_dir)).select(
-        "applicant_id", "job_id", "match_probability")
+    if context == "profile":
+        feats = candidate_features(spark, base_dir)
+    elif context == "latest_row":
+        feats = scoring_features_latest_row(spark, base_dir)
+    else:
+        raise ValueError(f"unknown scoring context {context!r}")
+    scored = model.apply_model(fitted, feats).select("applicant_id", "job_id", "match_probability")
     return _write(scored, out_path or work_path(spark, "predictions"))
 
 
