@@ -35,6 +35,17 @@ REFERENCE_SQL_FILES = {
 }
 
 
+# Jobs whose result depends on file order.  Their SQL reads ``<table>_ordered``
+# views: the same tables with DuckDB's ``file_row_number`` column.
+ORDERED_SQL_FILES = {
+    "applicant_experience_profile": "experience_profile_ordered.sql",
+    "applicant_interest_text": "interest_text_ordered.sql",
+    "latest_experience_by_end_date": "latest_by_end_date_ordered.sql",
+    "latest_experience_by_created_at": "latest_by_created_at_ordered.sql",
+    "pair_location_flags": "pair_location_flags_ordered.sql",
+}
+
+
 def sql_text(file_name: str) -> str:
     """The SQL text of one reference file."""
     return (_SQL_DIR / file_name).read_text()

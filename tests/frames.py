@@ -34,10 +34,14 @@ def rows_of_spark(df, digits: int = 9) -> Counter:
 
 
 def duck(data_dir, tables=MATCH_TABLES):
+    """DuckDB with each table as a view, plus ``<table>_ordered`` views that add
+    the row's position in its file (``file_row_number``)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t}_ordered AS SELECT * FROM "
+                    f"read_parquet('{data_dir}/{t}.parquet', file_row_number = true)")
     return con
 
 

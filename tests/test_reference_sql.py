@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from matchwright.plans import jobs
-from matchwright.plans.reference_sql import REFERENCE_SQL_FILES, sql_text
+from matchwright.plans.reference_sql import ORDERED_SQL_FILES, REFERENCE_SQL_FILES, sql_text
 from tests.frames import diff, duck, rows_of_spark, rows_of_sql
 
 JOB_FUNCTIONS = {
@@ -42,3 +42,25 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     assert df.columns == cols
     got = rows_of_spark(df)
     assert got == expected, diff(got, expected)
+
+
+ORDERED_JOBS = {
+    "applicant_experience_profile": jobs.applicant_experience_profile,
+    "applicant_interest_text": jobs.applicant_interest_text,
+    "latest_experience_by_end_date": jobs.latest_experience_by_end_date,
+    "latest_experience_by_created_at": jobs.latest_experience_by_created_at,
+    "pair_location_flags": jobs.pair_location_flags,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORDERED_SQL_FILES))
+def test_file_order_job_matches_reference_sql(spark, data_dir, name, folder):
+    base = data_dir / folder if (data_dir / folder).exists() else data_dir.parent / folder
+    if not base.exists():
+        pytest.skip(f"no {folder} tables")
+    df = ORDERED_JOBS[name](spark, str(base))
+    cols, expected = rows_of_sql(duck(base), sql_text(ORDERED_SQL_FILES[name]))
+    assert df.columns == cols
+    got = rows_of_spark(df)
+    assert got == expected, diff(got, expected)
