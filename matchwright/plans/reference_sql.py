@@ -43,6 +43,8 @@ ORDERED_SQL_FILES = {
     "latest_experience_by_end_date": "latest_by_end_date_ordered.sql",
     "latest_experience_by_created_at": "latest_by_created_at_ordered.sql",
     "pair_location_flags": "pair_location_flags_ordered.sql",
+    "pair_embedding_similarity": "pair_similarity_ordered.sql",
+    "match_probability": "match_probability_ordered.sql",
 }
 
 
