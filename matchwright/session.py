@@ -34,17 +34,23 @@ def get_session(master: str | None = None, app_name: str = "matchwright",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset.
+    """Return the shared checkpoint folder, making a local one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared, durable folder; every
     materialized intermediate and streaming checkpoint goes below it so a lost
-    executor never loses finished work.  A local folder is made only when the
-    session names none (local runs and tests).
+    executor never loses finished work.  When the session names none (local
+    runs and tests) the context's checkpoint folder is used, and only if that
+    is unset too a local folder is made and registered with the context.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="matchwright-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing
+    path = tempfile.mkdtemp(prefix="matchwright-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
 
