@@ -265,8 +265,9 @@ def missing_embedding_ids(spark: SparkSession, base_dir: str, out_root: str | No
     entity is written below ``out_root`` (``job`` and ``applicant``)."""
     root = out_root or work_path(spark, "missing_ids")
     ids = quality.missing_embedding_ids(_t(spark, base_dir, "candidate_pairs"),
-                                        job_vectors(spark, base_dir), applicant_vectors(spark, base_dir))
+                                        job_vectors(spark, base_dir), applicant_vectors(spark, base_dir)).persist()
     parts = [_write(ids.where(F.col("entity") == e), f"{root}/{e}") for e in ("job", "applicant")]
+    ids.unpersist()
     return parts[0].unionByName(parts[1])
 
 
