@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from matchwright.operators import ranking
@@ -30,8 +31,9 @@ def test_top_k_per_group_matches_pandas(spark):
 def brute_force(apps: pd.DataFrame, jobs_: pd.DataFrame, k: int) -> pd.DataFrame:
     a = np.stack(apps["embedding"].to_numpy()).astype(float)
     j = np.stack(jobs_["embedding"].to_numpy()).astype(float)
-    a = a / np.linalg.norm(a, axis=1, keepdims=True)
-    j = j / np.linalg.norm(j, axis=1, keepdims=True)
+    na, nj = np.linalg.norm(a, axis=1, keepdims=True), np.linalg.norm(j, axis=1, keepdims=True)
+    a = np.divide(a, na, out=np.zeros_like(a), where=na > 0)
+    j = np.divide(j, nj, out=np.zeros_like(j), where=nj > 0)
     s = a @ j.T
     rows = []
     for i, aid in enumerate(apps["applicant_id"]):
@@ -51,6 +53,21 @@ def test_nearest_jobs_exact(spark, data_dir):
     assert np.allclose(m["similarity"], m["similarity_w"], atol=1e-12)
 
 
+@pytest.mark.parametrize("method", ["blocked", "pruned"])
+def test_nearest_jobs_exact_methods_agree_with_brute_force(spark, data_dir, method):
+    base = str(data_dir / "sf0.001")
+    av, jv = jobs.applicant_vectors(spark, base), jobs.job_vectors(spark, base)
+    # An all-zero posting vector and repeated vectors, invented for the test.
+    extra = spark.createDataFrame([("zero", [0.0] * 64)], "job_id string, embedding array<float>")
+    jv = jv.unionByName(extra).unionByName(jv.limit(3).withColumn("job_id", F.concat(F.lit("x"), "job_id")))
+    got = ranking.nearest_jobs(av, jv, k=5, block_size=16, n_clusters=4, n_probe=1, method=method).toPandas()
+    want = brute_force(av.toPandas(), jv.toPandas(), 5)
+    m = got.merge(want, on=["applicant_id", "rank"], suffixes=("", "_w"))
+    assert len(m) == len(want) == len(got)
+    assert (m["job_id"] == m["job_id_w"]).all()
+    assert np.allclose(m["similarity"], m["similarity_w"], atol=1e-12)
+
+
 def test_approx_nearest_recall(spark, data_dir):
     base = str(data_dir / "sf0.01")
     av, jv = jobs.applicant_vectors(spark, base), jobs.job_vectors(spark, base)
