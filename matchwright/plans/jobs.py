@@ -652,3 +652,23 @@ def applicant_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.applicant_activity(_t(spark, base_dir, "experience"), _t(spark, base_dir, "job_views"),
                                       _t(spark, base_dir, "interests"), positives(spark, base_dir),
                                       applicant_vectors(spark, base_dir))
+
+
+def top_jobs_per_applicant_trained(spark: SparkSession, base_dir: str, k: int = 10,
+                                   model_path: str | None = None) -> DataFrame:
+    """The k best postings per applicant by the trained model's probability
+    (``candidate_pair_scoring``), ties by job_id as text."""
+    scores = candidate_pair_scoring(spark, base_dir, model_path)
+    return ranking.top_k_per_group(scores, "applicant_id", "job_id", "match_probability", k)
+
+
+def approx_nearest_jobs_recall(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per applicant: how many of the exact k nearest postings the clustered
+    search returns, and that share, for monitoring the approximate index."""
+    av, jv = applicant_vectors(spark, base_dir), job_vectors(spark, base_dir)
+    exact = ranking.nearest_jobs(av, jv, k).select("applicant_id", "job_id")
+    approx_rows = ranking.approx_nearest_jobs(av, jv, k).select("applicant_id", "job_id", F.lit(1).alias("_hit"))
+    return (exact.join(approx_rows, ["applicant_id", "job_id"], "left")
+                 .groupBy("applicant_id")
+                 .agg(F.count(F.lit(1)).alias("exact_rows"), F.count("_hit").alias("found"))
+                 .withColumn("recall", F.col("found") / F.col("exact_rows")))

@@ -78,3 +78,12 @@ def test_approx_nearest_recall(spark, data_dir):
     per = approx.groupBy("applicant_id").count()
     assert per.where(F.col("count") != 10).count() == 0
     assert per.count() == av.count()
+
+
+def test_recall_report_and_trained_top_k(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    rec = jobs.approx_nearest_jobs_recall(spark, base).toPandas()
+    assert (rec["recall"].between(0, 1)).all() and rec["recall"].mean() >= 0.9
+    top = jobs.top_jobs_per_applicant_trained(spark, base, k=3).toPandas()
+    assert top.groupby("applicant_id")["rank"].max().le(3).all()
+    assert not top.duplicated(["applicant_id", "job_id"]).any()
