@@ -90,10 +90,6 @@ def interest_text(interests: DataFrame) -> DataFrame:
                   .agg(F.array_join(F.transform(ordered, lambda s: s["v"]), " ").alias("position_of_interest")))
 
 
-def _epoch_micros(c: str) -> F.Column:
-    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
-
-
 def latest_by_end_date(experience: DataFrame) -> DataFrame:
     """The row with the greatest parsed end date per applicant.
 
