@@ -71,6 +71,39 @@ def test_hourly_counts_over_several_batches_equal_batch_result(spark, data_dir,
     assert (g["viewers"].to_numpy() == want.sort_index()["viewers"].to_numpy()).all()
 
 
+def test_partials_compaction_keeps_results(spark, data_dir, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    pdf = pd.read_parquet(data_dir / "sf0.01" / "job_views.parquet")
+    third = len(pdf) // 3
+    pdf.iloc[:third].to_parquet(src / "a.parquet", index=False)
+    pdf.iloc[third:2 * third].to_parquet(src / "b.parquet", index=False)
+    root = str(tmp_path / "hourly")
+
+    def run():
+        stream = streams.read_stream(spark, str(src), streams.VIEW_SCHEMA, max_files_per_trigger=1)
+        streams.write_batch_partials(stream, streams.hourly_viewer_partials, f"{root}/partials", f"{root}/ck")
+
+    def result():
+        parts = streams.read_partials(spark, f"{root}/partials", streams.HOURLY_PARTIAL_SCHEMA)
+        return sorted(map(tuple, streams.hourly_counts_from_partials(parts).collect()))
+
+    run()
+    before = result()
+    keys = ["job_id", "window_start", "window_end", "applicant_id"]
+    assert streams.compact_partials(spark, f"{root}/partials", streams.HOURLY_PARTIAL_SCHEMA, keys, ["n"]) == 1
+    assert result() == before
+    assert streams.compact_partials(spark, f"{root}/partials", streams.HOURLY_PARTIAL_SCHEMA, keys, ["n"]) == 1
+    assert result() == before
+    # More files arrive after the compaction; the stream resumes.
+    pdf.iloc[2 * third:].to_parquet(src / "c.parquet", index=False)
+    run()
+    v = pdf[pdf["view_start"].notna()]
+    assert sum(r[3] for r in result()) == len(v)
+    streams.compact_partials(spark, f"{root}/partials", streams.HOURLY_PARTIAL_SCHEMA, keys, ["n"])
+    assert sum(r[3] for r in result()) == len(v)
+
+
 def test_view_positive_stream_restarts(spark, data_dir, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
