@@ -244,3 +244,20 @@ def test_approximate_summaries_within_bounds(spark, data_dir):
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
     titles = approx.popular_view_titles(views).toPandas()
     assert len(titles) > 0
+
+
+@pytest.mark.parametrize("bucket,chunk", [("1 hour", "7 days"), ("10 minutes", "1 hour"), ("1 day", "30 days")])
+def test_sessions_do_not_depend_on_cut_sizes(spark, bucket, chunk):
+    t = pd.Timestamp
+    # Invented views of one busy applicant: sessions that cross hour, day and week boundaries.
+    starts = ["2024-01-01 23:50", "2024-01-02 00:10", "2024-01-02 00:39", "2024-01-02 01:09", "2024-01-02 01:40",
+              "2024-01-07 23:59", "2024-01-08 00:20", "2024-01-08 00:20", "2024-01-09 10:00"]
+    rows = [(7, i % 3, t(s).to_pydatetime()) for i, s in enumerate(starts)]
+    ev = spark.createDataFrame(rows, "applicant_id bigint, job_id bigint, view_start timestamp_ntz")
+    got = sorted((r["session_start"], r["views"], r["postings"])
+                 for r in streams.view_sessions(ev, bucket=bucket, chunk=chunk).collect())
+    # 00:39 -> 01:09 is exactly 30 minutes, so 01:09 starts a new session.
+    want = [(t("2024-01-01 23:50").to_pydatetime(), 3, 3), (t("2024-01-02 01:09").to_pydatetime(), 1, 1),
+            (t("2024-01-02 01:40").to_pydatetime(), 1, 1), (t("2024-01-07 23:59").to_pydatetime(), 3, 3),
+            (t("2024-01-09 10:00").to_pydatetime(), 1, 1)]
+    assert got == want
