@@ -91,3 +91,24 @@ def test_latest_row_scoring_context(spark, data_dir):
     out = jobs.candidate_pair_scoring(spark, base, context="latest_row")
     assert out.where((F.col("match_probability") < 0) | (F.col("match_probability") > 1)).count() == 0
     assert out.count() == jobs.scoring_features_latest_row(spark, base).count()
+
+
+def test_pooled_encoding_reads_whole_texts():
+    # A stand-in model that only sees the first 3 words of what it is given.
+    def bag(pieces):
+        out = []
+        for p in pieces:
+            v = np.zeros(4)
+            for w in p.split()[:3]:
+                v[len(w) % 4] += 1
+            out.append(v)
+        return np.asarray(out)
+
+    long_text = "a bb ccc dddd a bb ccc"
+    got = embedding.pooled_encode(bag, [long_text, "", None], max_words=3, normalize=False)
+    # Pieces: "a bb ccc", "dddd a bb", "ccc" -> their mean, so the tail words count.
+    want = (bag(["a bb ccc"])[0] + bag(["dddd a bb"])[0] + bag(["ccc"])[0]) / 3
+    assert np.allclose(got[0], want)
+    assert np.allclose(got[1], 0) and np.allclose(got[2], 0)
+    unit = embedding.pooled_encode(bag, [long_text], max_words=3)
+    assert abs(np.linalg.norm(unit[0]) - 1) < 1e-6
