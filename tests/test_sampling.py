@@ -113,3 +113,38 @@ def test_dense_index_is_a_permutation(spark):
     df = spark.createDataFrame([(str(i % 700),) for i in range(2000)], "id string")
     idx = sorted(r["idx"] for r in sampling.dense_index(df, "id").collect())
     assert idx == list(range(700))
+
+
+def test_global_negatives_spread_evenly(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Invented pools and positives: 200 applicants x 100 postings, 500 positive pairs.
+    pos_pairs = {(int(a), int(j)) for a, j in zip(rng.integers(0, 200, 700), rng.integers(0, 100, 700))}
+    pos_pairs = sorted(pos_pairs)[:500]
+    pos = spark.createDataFrame([(str(a), str(j), 1) for a, j in pos_pairs], "applicant_id string, job_id string, label int")
+    out = sampling.negatives_global(pos, ids(spark, "applicant_id", range(200)), ids(spark, "job_id", range(100)),
+                                    3, 11).toPandas()
+    assert len(out) == 1500 and not out.duplicated().any()
+    eligible_per_job = {j: 200 - sum(1 for _, pj in pos_pairs if pj == j) for j in range(100)}
+    total = sum(eligible_per_job.values())
+    counts = out["job_id"].astype(int).value_counts().reindex(range(100), fill_value=0)
+    expected = np.array([1500 * eligible_per_job[j] / total for j in range(100)])
+    chi2 = float((((counts.to_numpy() - expected) ** 2) / expected).sum())
+    # 99 degrees of freedom: a uniform draw stays far below 160 (p < 1e-4).
+    assert chi2 < 160
+
+
+def test_per_applicant_negatives_spread_evenly(spark):
+    import numpy as np
+
+    # Invented views: 400 applicants who all viewed postings 0-9 of a 40-posting pool.
+    views = spark.createDataFrame([(a, j) for a in range(400) for j in range(10)], "applicant_id bigint, job_id bigint")
+    out = sampling.negatives_per_applicant(views, ids(spark, "job_id", range(40)), k=5, seed=9).toPandas()
+    assert len(out) == 2000
+    counts = out["job_id"].astype(int).value_counts().reindex(range(10, 40), fill_value=0).to_numpy()
+    assert out["job_id"].astype(int).min() >= 10
+    expected = 2000 / 30
+    chi2 = float(((counts - expected) ** 2 / expected).sum())
+    # 29 degrees of freedom: a uniform draw stays far below 70 (p < 1e-4).
+    assert chi2 < 70
