@@ -102,3 +102,12 @@ def test_training_report_support(spark, data_dir):
     n = jobs._training_features(spark, base).count()
     assert rep["accuracy"]["support"] == -(-n * 2 // 10)
     assert rep["0"]["support"] + rep["1"]["support"] == rep["accuracy"]["support"]
+
+
+def test_boosted_trees_beat_the_majority_class_on_holdout(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    out = jobs.boosted_trees_match_fit(spark, base).toPandas()
+    assert len(out) > 0 and out["match_probability"].between(0, 1).all()
+    accuracy = (out["prediction"] == out["label"]).mean()
+    majority = max(out["label"].mean(), 1 - out["label"].mean())
+    assert accuracy > majority
