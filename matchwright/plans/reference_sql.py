@@ -45,6 +45,7 @@ ORDERED_SQL_FILES = {
     "pair_location_flags": "pair_location_flags_ordered.sql",
     "pair_embedding_similarity": "pair_similarity_ordered.sql",
     "match_probability": "match_probability_ordered.sql",
+    "scoring_context_latest_row": "scoring_context_ordered.sql",
 }
 
 
