@@ -46,6 +46,7 @@ ORDERED_SQL_FILES = {
     "pair_embedding_similarity": "pair_similarity_ordered.sql",
     "match_probability": "match_probability_ordered.sql",
     "scoring_context_latest_row": "scoring_context_ordered.sql",
+    "scoring_features_latest_row": "scoring_features_ordered.sql",
 }
 
 
