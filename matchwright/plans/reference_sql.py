@@ -47,6 +47,7 @@ ORDERED_SQL_FILES = {
     "match_probability": "match_probability_ordered.sql",
     "scoring_context_latest_row": "scoring_context_ordered.sql",
     "scoring_features_latest_row": "scoring_features_ordered.sql",
+    "embedding_input_text": "embedding_input_text_ordered.sql",
 }
 
 
