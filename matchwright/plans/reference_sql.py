@@ -48,6 +48,9 @@ ORDERED_SQL_FILES = {
     "scoring_context_latest_row": "scoring_context_ordered.sql",
     "scoring_features_latest_row": "scoring_features_ordered.sql",
     "embedding_input_text": "embedding_input_text_ordered.sql",
+    "top_jobs_per_applicant": "top_jobs_ordered.sql",
+    "top_applicants_per_job": "top_applicants_ordered.sql",
+    "predicted_match_class": "predicted_class_ordered.sql",
 }
 
 
