@@ -51,6 +51,7 @@ ORDERED_SQL_FILES = {
     "top_jobs_per_applicant": "top_jobs_ordered.sql",
     "top_applicants_per_job": "top_applicants_ordered.sql",
     "predicted_match_class": "predicted_class_ordered.sql",
+    "classification_report": "classification_report_ordered.sql",
 }
 
 
