@@ -52,6 +52,8 @@ ORDERED_SQL_FILES = {
     "top_applicants_per_job": "top_applicants_ordered.sql",
     "predicted_match_class": "predicted_class_ordered.sql",
     "classification_report": "classification_report_ordered.sql",
+    "job_postings_latest": "postings_latest_ordered.sql",
+    "late_view_rows": "late_view_rows_ordered.sql",
 }
 
 
