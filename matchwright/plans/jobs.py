@@ -672,3 +672,9 @@ def approx_nearest_jobs_recall(spark: SparkSession, base_dir: str, k: int = 10)
                  .groupBy("applicant_id")
                  .agg(F.count(F.lit(1)).alias("exact_rows"), F.count("_hit").alias("found"))
                  .withColumn("recall", F.col("found") / F.col("exact_rows")))
+
+
+def view_to_interest_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per posting title: viewers, viewers who later stated a matching interest, share."""
+    return quality.view_to_interest_conversion(_t(spark, base_dir, "job_views"), _t(spark, base_dir, "interests"),
+                                               _t(spark, base_dir, "jobs"))

@@ -32,6 +32,7 @@ REFERENCE_SQL_FILES = {
     "views_stream_ingest": "clean_views.sql",
     "posting_engagement": "posting_engagement.sql",
     "applicant_activity": "applicant_activity.sql",
+    "view_to_interest_conversion": "view_to_interest_conversion.sql",
 }
 
 

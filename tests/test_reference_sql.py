@@ -28,6 +28,7 @@ JOB_FUNCTIONS = {
     "views_stream_ingest": jobs.views_stream_ingest,
     "posting_engagement": jobs.posting_engagement,
     "applicant_activity": jobs.applicant_activity,
+    "view_to_interest_conversion": jobs.view_to_interest_conversion,
 }
 
 
