@@ -99,10 +99,13 @@ def quality_rules(docs: DataFrame, text: str = "text", max_lost_share: float = 0
         "n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")),
         "clean_text": F.array_join("__good", "\n"),
     })
-    out = out.withColumns({
-        "base_failed": (F.col("n_words") < MIN_WORDS)
-                       | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-        "lost_share": F.when(F.length(body) > 0, 1 - F.length("clean_text") / F.length(body)).otherwise(F.lit(0.0)),
-    })
+    failed = ((F.col("n_words") < MIN_WORDS)
+              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    lost = F.when(F.length(body) > 0, 1 - F.length("clean_text") / F.length(body)).otherwise(F.lit(0.0))
+    out = out.withColumns({"base_failed": failed, "lost_share": lost})
     out = out.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share))
-    return out.drop(hashed, "__lines", "__windows", "__worded", "__good", "__sorted", "__pairs", "__starts")
+    # A later filter on a plain column would pull all of the steps above into
+    # its condition, once for each use of a column; it stays above an inline().
+    found = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text",
+             "lost_share", "kept"]
+    return out.select(*[c for c in docs.columns if c not in found], F.inline(F.array(F.struct(*found))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchwright.llm.line_dedup import dedup_lines
 from matchwright.llm.mixing import mix_sources
 from matchwright.llm.near_dup import near_duplicates
+from matchwright.llm.packing import packed_documents
 from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
 from matchwright.session import table_path
@@ -34,6 +35,12 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence and offset of every piece of every tokenised document."""
+    packed = packed_documents(_documents(spark, folder))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     judged = quality_rules(_documents(spark, folder).select("doc_id", "text"))
