@@ -97,11 +97,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "shingles"])
 
 
+def _root(joined: dict[int, int], x: int) -> int:
+    while x in joined:
+        x = joined[x]
+    return x
+
+
 def _compare(block: pa.Table) -> pa.Table:
-    """For every probe of a block, one member for each component that it links to."""
+    """Links between the probes and the members of a block, as few as join the same components."""
     probes = block.filter(block["probe"])
     members = block.filter(pa.compute.invert(block["probe"]))
     found: list[tuple[int, int]] = []
+    joined: dict[int, int] = {}
     if probes.num_rows and members.num_rows:
         sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
@@ -113,8 +120,12 @@ def _compare(block: pa.Table) -> pa.Table:
             at[at == len(own)] = 0
             shared = np.add.reduceat((own[at] == everything).astype(np.int64), starts)
             linked = (100 * shared >= PERCENT * (len(own) + sizes - shared)) & (parts != part)
-            _, firsts = np.unique(parts[linked], return_index=True)
-            found += [(doc, int(x)) for x in ids[linked][firsts]]
+            others, firsts = np.unique(parts[linked], return_index=True)
+            for other, member in zip(others.tolist(), ids[linked][firsts].tolist()):
+                a, b = _root(joined, part), _root(joined, other)
+                if a != b:
+                    joined[a] = b
+                    found.append((doc, member))
     return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
 
@@ -150,8 +161,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     repeat an id are returned each, and a link of either is a link of the id.
 
     1. Documents with equal sets are grouped first; their smallest id stands for all.
-    2. Documents that share a band meet.  In each band the most central one, by
-       how many documents it meets, is compared with the others.
+    2. Documents that share a band meet.  The most central one of each band, by how
+       many documents it meets, is compared with the others.
     3. What is not in the component of its band's centre yet is compared with
        every document of the band, in blocks, so no link between documents that
        met is missed.
@@ -177,11 +188,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     centres = written(weighed.groupBy("key").agg(F.max(F.struct("weight", "doc_id", "n_shingles")).alias("c"))
                       .select("key", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("size"),
                               F.col("c.weight").alias("weight")), "centres")
-    # Each document meets the most central of its bands' centres first.
-    best = (met.join(centres, "key").groupBy("doc_id", "n_shingles")
-            .agg(F.max(F.struct("weight", "centre", "size")).alias("c")).where("doc_id != c.centre"))
-    members = best.select(F.col("c.centre").alias("key"), "doc_id", F.col("doc_id").alias("part"), F.lit(False).alias("probe"), "n_shingles")
-    probes = (best.select(F.col("c.centre").alias("key"), F.col("c.size").alias("n_shingles")).distinct()
+    # The most central documents are the centres of most bands, so each document meets few different ones.
+    near = met.join(centres, "key").where("doc_id != centre").select("centre", "doc_id", "n_shingles", "size").distinct()
+    members = near.select(F.col("centre").alias("key"), "doc_id", F.col("doc_id").alias("part"), F.lit(False).alias("probe"), "n_shingles")
+    probes = (near.select(F.col("centre").alias("key"), F.col("size").alias("n_shingles")).distinct()
               .select("key", F.col("key").alias("doc_id"), F.col("key").alias("part"), F.lit(True).alias("probe"), "n_shingles"))
     links = written(_links(members.unionByName(probes), sets), "centre-links")
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchwright.llm.line_dedup import dedup_lines
 from matchwright.llm.mixing import mix_sources
 from matchwright.llm.near_dup import near_duplicates
 from matchwright.llm.packing import packed_documents
+from matchwright.llm.quality_model import fit_quality_model, score_quality
 from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
+from matchwright.llm.vector_dedup import near_duplicate_vectors as linked_vectors
 from matchwright.session import table_path
 
 
@@ -35,6 +37,23 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding at a cosine of 0.95."""
+    return linked_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a model of the labelled ones, a third of them held out."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(folder, "labels")).where(_fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    scores = score_quality(docs, fit_quality_model(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence and offset of every piece of every tokenised document."""
     packed = packed_documents(_documents(spark, folder))
