@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchwright.llm.language_model import text_log_probabilities
 from matchwright.llm.line_dedup import dedup_lines
 from matchwright.llm.mixing import mix_sources
 from matchwright.llm.near_dup import near_duplicates
 from matchwright.llm.packing import packed_documents
+from matchwright.llm.pii import surrogate_texts as with_surrogates
 from matchwright.llm.quality_model import fit_quality_model, score_quality
 from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
@@ -54,6 +56,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def text_log_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    return text_log_probabilities(_documents(spark, folder).withColumn("outside", _fold(10) == 0), "outside")
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    return with_surrogates(_documents(spark, folder).select("doc_id", "text"), key)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence and offset of every piece of every tokenised document."""
     packed = packed_documents(_documents(spark, folder))
