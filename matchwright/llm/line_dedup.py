@@ -65,7 +65,8 @@ def repeated_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     ``earlier_place``, where the first line that it repeats stands.
     """
     keyed = lines.select("line_id", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-    keyed = keyed.select("line_id", "k.key", "k.indexed")
+    # Dealt out by key once, for both the count of lines per key and the join with it.
+    keyed = keyed.select("line_id", "k.key", "k.indexed").repartition("key")
     # Most keys belong to one line only; those of several lines are few.
     shared = (keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                        F.max("indexed").alias("indexed"))
@@ -104,7 +105,7 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
     the order; rows that repeat an id count as one document read again, so of
     equal lines at the same place of such rows none is removed.
     """
-    stripped = F.regexp_replace("l", r"^\s+|\s+$", "")
+    stripped = F.trim("l", F.lit(" \t\r\x0b\x0c"))
     placed = (docs.select(F.col(doc_id).alias("d"), F.posexplode(F.split(text, "\n")).alias("p", "l"))
               .select(F.coalesce("d", F.lit(2**63 - 1)).alias("d"), "p", stripped.alias("line"))
               .where(F.length("line") >= max(min_chars, edits + 1)))
