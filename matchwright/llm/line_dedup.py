@@ -47,42 +47,42 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _sketch(line: Column) -> Column:
-    """64 parity bits of the line's character pairs: each edit flips at most four of them."""
-    chars = F.split(line, "")
-    pairs = F.zip_with(chars, F.slice(chars, 2, F.greatest(F.size(chars), F.lit(1))),
-                       lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(64)).cast("int"))
-    return F.aggregate(pairs, F.lit(0).cast("long"),
-                       lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
-
-
-def repeated_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Ids of distinct lines that lie within ``edits`` edits of an earlier one.
-
-    ``lines`` holds distinct texts, all longer than ``edits`` characters, as
-    ``line_id`` (bigint), ``line`` and ``place`` (any type with an order; no two
-    alike).  The result has one row per repeated line: ``line_id`` and
-    ``earlier_place``, where the first line that it repeats stands.
+def _sketched(lines: DataFrame) -> DataFrame:
+    """Add ``bits``: 32 parity bits of the line's character pairs, of which each edit flips at most four."""
+    chars = lines.withColumn("chars", F.split("line", ""))
+    pairs = F.zip_with("chars", F.slice("chars", 2, F.greatest(F.size("chars"), F.lit(1))),
+                       lambda a, b: F.pmod(F.hash(a, b), F.lit(32)))
+    return chars.withColumn("bits", F.aggregate(
+        pairs, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))).drop("chars")
+
+
+def repeated_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Ids of lines that lie within ``edits`` edits of an earlier, different one.
+
+    ``lines`` has ``line_id`` (bigint, one for each distinct text) and ``line``,
+    longer than ``edits`` characters; rows may repeat.  ``firsts`` gives each
+    ``line_id`` its ``place`` (any type with an order; no two alike).  The result
+    has one row per repeated line: ``line_id`` and ``earlier_place``, where the
+    first line that it repeats stands.
     """
-    keyed = lines.select("line_id", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
+    keyed = _sketched(lines).select("line_id", "bits", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
     # Dealt out by key once, for both the count of lines per key and the join with it.
-    keyed = keyed.select("line_id", "k.key", "k.indexed").repartition("key")
+    keyed = keyed.select("line_id", "k.key", (2 * F.col("bits") + F.col("k.indexed").cast("int")).alias("mark")).repartition("key")
     # Most keys belong to one line only; those of several lines are few.
     shared = (keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                       F.max("indexed").alias("indexed"))
-              .where("indexed and low < high").select("key"))
-    meeting = written(keyed.join(shared, "key"), "line-meetings")
-    sketches = written(
-        lines.join(meeting.select("line_id").distinct(), "line_id")
-        .select("line_id", "place", "line", _sketch(F.col("line")).alias("bits")), "line-sketches")
-    entries = meeting.join(sketches.select("line_id", "bits"), "line_id")
-    index = entries.where("indexed").select("key", F.col("line_id").alias("a"), F.col("bits").alias("a_bits"))
-    probe = entries.select(F.col("key").alias("probed"), F.col("line_id").alias("b"), F.col("bits").alias("b_bits"))
-    # The sketch rejects nearly all lines that share a segment but differ in more than a few characters.
-    near = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
-    pairs = (index.join(probe, (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & near)
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    sides = [sketches.select(F.col("line_id").alias(s), F.col("line").alias(f"{s}_line"), F.col("place").alias(f"{s}_place"))
+                                       F.max(F.col("mark") % 2).alias("indexed"))
+              .where("indexed = 1 and low < high").select("key"))
+    meeting = written(keyed.join(shared, "key").distinct(), "line-meetings")
+    index = meeting.where("mark % 2 = 1").select("key", F.col("line_id").alias("a"), F.col("mark").alias("a_mark"))
+    probe = meeting.select(F.col("key").alias("probed"), F.col("line_id").alias("b"), F.col("mark").alias("b_mark"))
+    # The parity bits reject nearly all lines that share a segment but differ in more than a few characters.
+    near = F.bit_count(F.shiftright(F.col("a_mark").bitwiseXOR(F.col("b_mark")), 1)) <= 4 * edits
+    pairs = written(index.join(probe, (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & near)
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = written(lines.join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+                    .join(firsts, "line_id"), "line-texts")
+    sides = [texts.select(F.col("line_id").alias(s), F.col("line").alias(f"{s}_line"), F.col("place").alias(f"{s}_place"))
              for s in ("a", "b")]
     later = F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a"))
     return (pairs.join(sides[0], "a").join(sides[1], "b")
@@ -110,10 +110,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
               .select(F.coalesce("d", F.lit(2**63 - 1)).alias("d"), "p", stripped.alias("line"))
               .where(F.length("line") >= max(min_chars, edits + 1)))
     placed = placed.withColumn("line_id", F.xxhash64("line"))
-    firsts = written(placed.groupBy("line_id").agg(F.min(F.struct("d", "p")).alias("place"), F.first("line").alias("line")),
-                     "lines")
-    near = repeated_lines(firsts, edits).select("line_id", F.lit(True).alias("near"))
-    known = firsts.select("line_id", "place").join(near, "line_id", "left")
+    firsts = written(placed.groupBy("line_id").agg(F.min(F.struct("d", "p")).alias("place")), "lines")
+    near = repeated_lines(placed.select("line_id", "line"), firsts, edits).select("line_id", F.lit(True).alias("near"))
+    known = firsts.join(near, "line_id", "left")
     removed = (placed.select("line_id", "d", "p").join(known, "line_id")
                .where((F.struct("d", "p") > F.col("place")) | F.col("near"))
                .groupBy("d").agg(F.collect_set("p").alias("__places")))
