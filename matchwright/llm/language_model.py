@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,7 +145,7 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
         stream, _, _, first = _grams(chunk)
         *_, at = _asked(chunk)
         answered = answered.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-        words, pairs = (np.frombuffer(b"".join(answered.filter(pa.compute.equal(answered["kind"], k))["totals"].to_pylist()), "<u4") for k in (1, 2))
+        words, pairs = (np.frombuffer(b"".join(answered.filter(pc.equal(answered["kind"], k))["totals"].to_pylist()), "<u4") for k in (1, 2))
         count = words[stream].astype(np.float64)
         alone = (count + 0.1) / floor
         # The state before each token is the word before it; texts begin in the start state.

@@ -16,6 +16,8 @@ from matchwright.llm.storage import written
 
 EDITS = 2
 MIN_CHARS = 20
+#: Cells of line ids that are broadcast to pick out the lines to compare.
+CELLS = 1 << 20
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -48,10 +50,10 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
 
 
 def _sketched(lines: DataFrame) -> DataFrame:
-    """Add ``bits``: 32 parity bits of the line's character pairs, of which each edit flips at most four."""
+    """Add ``bits``: 64 parity bits of the line's character pairs, of which each edit flips at most four."""
     chars = lines.withColumn("chars", F.split("line", ""))
     pairs = F.zip_with("chars", F.slice("chars", 2, F.greatest(F.size("chars"), F.lit(1))),
-                       lambda a, b: F.pmod(F.hash(a, b), F.lit(32)))
+                       lambda a, b: F.pmod(F.hash(a, b), F.lit(64)))
     return chars.withColumn("bits", F.aggregate(
         pairs, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))).drop("chars")
 
@@ -65,23 +67,27 @@ def repeated_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> D
     has one row per repeated line: ``line_id`` and ``earlier_place``, where the
     first line that it repeats stands.
     """
-    keyed = _sketched(lines).select("line_id", "bits", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
+    keyed = lines.select("line_id", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
     # Dealt out by key once, for both the count of lines per key and the join with it.
-    keyed = keyed.select("line_id", "k.key", (2 * F.col("bits") + F.col("k.indexed").cast("int")).alias("mark")).repartition("key")
+    keyed = keyed.select("line_id", "k.key", "k.indexed").repartition("key")
     # Most keys belong to one line only; those of several lines are few.
     shared = (keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                       F.max(F.col("mark") % 2).alias("indexed"))
-              .where("indexed = 1 and low < high").select("key"))
+                                       F.max("indexed").alias("indexed"))
+              .where("indexed and low < high").select("key"))
     meeting = written(keyed.join(shared, "key").distinct(), "line-meetings")
-    index = meeting.where("mark % 2 = 1").select("key", F.col("line_id").alias("a"), F.col("mark").alias("a_mark"))
-    probe = meeting.select(F.col("key").alias("probed"), F.col("line_id").alias("b"), F.col("mark").alias("b_mark"))
+    # At most CELLS rows are broadcast; they spare most other lines the shuffle.
+    ids = meeting.select("line_id").distinct()
+    cells = F.broadcast(ids.select(F.pmod("line_id", F.lit(CELLS)).alias("cell")).distinct())
+    texts = (lines.join(cells, F.pmod("line_id", F.lit(CELLS)) == F.col("cell"), "left_semi").join(ids, "line_id", "left_semi")
+             .groupBy("line_id").agg(F.first("line").alias("line")).join(firsts, "line_id"))
+    texts = written(_sketched(texts), "line-texts")
+    entries = meeting.join(texts.select("line_id", "bits"), "line_id")
+    index = entries.where("indexed").select("key", F.col("line_id").alias("a"), F.col("bits").alias("a_bits"))
+    probe = entries.select(F.col("key").alias("probed"), F.col("line_id").alias("b"), F.col("bits").alias("b_bits"))
     # The parity bits reject nearly all lines that share a segment but differ in more than a few characters.
-    near = F.bit_count(F.shiftright(F.col("a_mark").bitwiseXOR(F.col("b_mark")), 1)) <= 4 * edits
+    near = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 4 * edits
     pairs = written(index.join(probe, (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & near)
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = written(lines.join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
-                    .join(firsts, "line_id"), "line-texts")
     sides = [texts.select(F.col("line_id").alias(s), F.col("line").alias(f"{s}_line"), F.col("place").alias(f"{s}_place"))
              for s in ("a", "b")]
     later = F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a"))

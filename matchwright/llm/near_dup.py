@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +107,7 @@ def _root(joined: dict[int, int], x: int) -> int:
 def _compare(block: pa.Table) -> pa.Table:
     """Links between the probes and the members of a block, as few as join the same components."""
     probes = block.filter(block["probe"])
-    members = block.filter(pa.compute.invert(block["probe"]))
+    members = block.filter(pc.invert(block["probe"]))
     found: list[tuple[int, int]] = []
     joined: dict[int, int] = {}
     if probes.num_rows and members.num_rows:
