@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchwright.functions.text import col_
 
 # Accepted date shapes: 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS'.
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

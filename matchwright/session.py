@@ -40,7 +40,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     materialized intermediate and streaming checkpoint goes below it so a lost
     executor never loses finished work.  When the session names none (local
     runs and tests) the context's checkpoint folder is used, and only if that
-    is unset too a local folder is made and registered with the context.
+    is unset too a local folder is made and registered with the context.  On a
+    cluster that is an error, as executors would not see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
@@ -50,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="matchwright-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
