@@ -2,9 +2,10 @@
 
 Per entity work (vector norms, experience profile, interest text, posting
 text) is computed once per id *before* it is joined to the pairs, so a pair
-row only pays for a dot product and a few comparisons.  Vector tables are
-left to the planner: at scale they are large and are not forced to
-broadcast; adaptive execution splits the hot posting's partition.
+row only pays for a dot product and a few comparisons.  Everything known of an
+applicant is joined to one table first, and everything known of a posting to
+another.  The pairs then join each of them once: adaptive execution can split a
+hot key in such a join, but not in several joins on the key in a row.
 """
 
 from __future__ import annotations
@@ -38,24 +39,26 @@ def _vectors_with_norm(vectors: DataFrame, id_col: str, prefix: str) -> DataFram
 
 def attach_similarity(pairs: DataFrame, job_vectors: DataFrame, applicant_vectors: DataFrame,
                       drop_missing: bool = False, keep_vectors: bool = False,
-                      job_side: DataFrame | None = None) -> DataFrame:
+                      job_side: DataFrame | None = None, applicant_side: DataFrame | None = None) -> DataFrame:
     """Add ``embedding_similarity`` and ``has_both_embeds``; row count unchanged.
 
     ``job_vectors``/``applicant_vectors`` hold one vector per trimmed id (see
     ``sources.vectors.wide_to_vectors``).  With ``drop_missing`` only pairs with
-    both vectors are kept (inner joins instead of left joins).  The applicant
-    side is joined first; ``job_side`` (other per-posting columns, e.g. the
-    posting text) is joined together with the job vectors, so both job_id joins
-    share one shuffle and wide posting columns never travel through a later
-    shuffle by applicant.
+    both vectors are kept (inner joins instead of left joins).  ``job_side`` and
+    ``applicant_side`` hold other columns by job_id and by applicant_id; they are
+    joined to the vectors before the pairs are.  The applicant side comes first,
+    so wide posting columns never travel through a shuffle by applicant.
     """
     how = "inner" if drop_missing else "left"
     jv = _vectors_with_norm(job_vectors, "job_id", "job")
     av = _vectors_with_norm(applicant_vectors, "applicant_id", "app")
-    out = pairs.join(av, "applicant_id", how)
+    # An inner join of the pairs needs only the ids that have a vector.
+    sides = "left" if drop_missing else "full"
+    if applicant_side is not None:
+        av = av.join(applicant_side, "applicant_id", sides)
     if job_side is not None:
-        out = out.join(job_side, "job_id", "left")
-    out = (out.join(jv, "job_id", how)
+        jv = jv.join(job_side, "job_id", sides)
+    out = (pairs.join(av, "applicant_id", how).join(jv, "job_id", how)
               .withColumn("has_both_embeds",
                           (F.col("job_vec").isNotNull() & F.col("app_vec").isNotNull()).cast("int"))
               .withColumn("embedding_similarity",
@@ -140,8 +143,8 @@ def feature_table(pairs: DataFrame, jobs: DataFrame, experience: DataFrame, inte
     profile = experience_profile(experience, as_of)
     interest = interest_text(interests)
     posting = posting_context(jobs, with_row_key=keep_row_key)
-    df = p.join(profile, "applicant_id", "left").join(interest, "applicant_id", "left")
-    df = attach_similarity(df, job_vectors, applicant_vectors, job_side=posting)
+    df = attach_similarity(p, job_vectors, applicant_vectors, job_side=posting,
+                           applicant_side=profile.join(interest, "applicant_id", "full"))
     df = location_flags(df, text_lower="_text_lc")
     df = (df.withColumn("exp_years_total", F.coalesce("exp_years_total", F.lit(DEFAULT_YEARS)))
             .withColumn("exp_recency_days",
@@ -159,10 +162,15 @@ def feature_table(pairs: DataFrame, jobs: DataFrame, experience: DataFrame, inte
     return df.select(*cols)
 
 
+def _latest_row_sides(job_text: DataFrame, experience: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest-created location by applicant, and the rows of ``job_text`` by posting."""
+    return (latest_by_created_at(experience).select("applicant_id", "exp_last_city", "exp_last_state"),
+            job_text.select(id_text("job_id").alias("job_id"), "city", "state_code", "text"))
+
+
 def scoring_context_latest_row(pairs: DataFrame, job_text: DataFrame, experience: DataFrame) -> DataFrame:
     """Pairs with job_text city/state/text and the latest-created location."""
-    latest = latest_by_created_at(experience).select("applicant_id", "exp_last_city", "exp_last_state")
-    jt = job_text.select(id_text("job_id").alias("job_id"), "city", "state_code", "text")
+    latest, jt = _latest_row_sides(job_text, experience)
     return (pair_ids(pairs).select("applicant_id", "job_id")
             .join(latest, "applicant_id", "left").join(jt, "job_id", "left")
             .select("applicant_id", "job_id", "city", "state_code", "text",
@@ -176,8 +184,9 @@ def scoring_features_latest_row(pairs: DataFrame, job_text: DataFrame, experienc
     Rows lacking a vector are dropped; experience years and recency take their
     defaults on every row because this scorer never derives them.
     """
-    ctx = scoring_context_latest_row(pairs, job_text, experience)
-    df = attach_similarity(ctx, job_vectors, applicant_vectors, drop_missing=True)
+    latest, texts = _latest_row_sides(job_text, experience)
+    df = attach_similarity(pair_ids(pairs).select("applicant_id", "job_id"), job_vectors, applicant_vectors,
+                           drop_missing=True, job_side=texts, applicant_side=latest)
     df = location_flags(df)
     return df.select("applicant_id", "job_id", "embedding_similarity", "state_match", "city_match",
                      "location_match", F.lit(DEFAULT_YEARS).alias("exp_years_total"),

@@ -179,8 +179,8 @@ def labeled_pairs_by_views(spark: SparkSession, base_dir: str, k: int = 5, seed:
                                                 F.col("state_code").alias("job_text_state_code"))
     it = _t(spark, base_dir, "interests").select(id_text("applicant_id").alias("applicant_id"),
                                                  "position_of_interest", "created_at")
-    # Applicant-side join first, then both posting-side joins on one job_id shuffle.
-    wide = pairs.join(it, "applicant_id", "left").join(jobs, "job_id", "left").join(jt, "job_id", "left")
+    # The pairs join the posting tables once, so a hot posting can be split.
+    wide = pairs.join(it, "applicant_id", "left").join(jobs.join(jt, "job_id", "full"), "job_id", "left")
     wide = wide.select("applicant_id", "job_id", "label", "title", "position", "company", "industry",
                        "city", "state_name", "state_code", "job_description", "requirements",
                        "updated_at", "text", "job_text_city", "job_text_state_code",

@@ -60,7 +60,7 @@ def with_file_order(df: DataFrame) -> DataFrame:
     ordinals = spark.createDataFrame(list(enumerate(files)), "_file_ordinal long, _file_key string")
     keyed = (df.withColumn("_file_key", _path_key(F.col("_metadata.file_path")))
                .withColumn("_file_row", row))
-    joined = keyed.join(F.broadcast(ordinals), "_file_key")
+    joined = keyed.join(ordinals, "_file_key")
     order = F.shiftleft(F.col("_file_ordinal"), ROWS_PER_FILE_BITS) + F.col("_file_row")
     return joined.withColumn(SRC_ORDER, order).drop("_file_key", "_file_ordinal", "_file_row")
 

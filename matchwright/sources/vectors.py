@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchwright.functions.text import normalize_id
-from matchwright.sources.tables import SRC_ORDER
+from matchwright.sources.tables import SRC_ORDER, MissingColumnsError, missing_columns
 
 _NUMBER = re.compile(r"(\d+)$")
 
@@ -38,8 +38,8 @@ def wide_to_vectors(df: DataFrame, id_col: str) -> DataFrame:
     ``df`` must carry ``src_order``.  ``max_by`` is a partial aggregate, so a
     repeated id is reduced map-side before the shuffle.
     """
-    if id_col not in df.columns:
-        raise KeyError(f"vector table has no id column {id_col!r}; columns: {df.columns[:12]}")
+    if missing_columns(df, [id_col]):
+        raise MissingColumnsError(f"vectors need the id column {id_col}, found {', '.join(df.columns)}")
     dims = dimension_columns(df, id_col)
     vec = F.array(*[F.col(c).cast("float") for c in dims])
     return (df.select(normalize_id(id_col).alias(id_col), vec.alias("embedding"), SRC_ORDER)
