@@ -538,19 +538,24 @@ def text_embedding(spark: SparkSession, base_dir: str, encoder=None) -> DataFram
     return embedding.encode(jobs, "text", enc)
 
 
-def _write_and_read_vectors(spark: SparkSession, df: DataFrame, id_col: str, path: str) -> DataFrame:
+def _write_and_read_vectors(spark: SparkSession, df: DataFrame, id_col: str, path: str, width: int) -> DataFrame:
     """Write vectors wide (one float column per dimension) and read them back."""
-    df = df.persist()
-    write_wide_vectors(df, id_col, path)
-    df.unpersist()
+    write_wide_vectors(df, id_col, path, width)
     wide = spark.read.parquet(path)
     return wide.select(id_col, F.array(*[F.col(c) for c in dimension_columns(wide, id_col)]).alias("embedding"))
 
 
 def job_vectors_build(spark: SparkSession, base_dir: str, encoder=None, out_path: str | None = None) -> DataFrame:
     """Encode every posting row (title + description) and store the vectors wide."""
-    vectors = text_embedding(spark, base_dir, encoder).select("job_id", "embedding")
-    return _write_and_read_vectors(spark, vectors, "job_id", out_path or work_path(spark, "job_vectors"))
+    enc = embedding.resolve_encoder(spark, encoder)
+    vectors = text_embedding(spark, base_dir, enc).select("job_id", "embedding")
+    return _write_and_read_vectors(spark, vectors, "job_id", out_path or work_path(spark, "job_vectors"), enc.width)
+
+
+def last_posting_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encoder input per posting id, from its last jobs row in file order."""
+    return (_t(spark, base_dir, "jobs", True).groupBy(id_text("job_id").alias("job_id"))
+            .agg(F.max_by(embedding_text("title", "job_description"), SRC_ORDER).alias("text")))
 
 
 def applicant_vectors_build(spark: SparkSession, base_dir: str, encoder=None,
@@ -561,7 +566,8 @@ def applicant_vectors_build(spark: SparkSession, base_dir: str, encoder=None,
     texts = chosen.select(id_text("applicant_id").alias("applicant_id"),
                           embedding_text("position_name", "job_description").alias("text"))
     vectors = embedding.encode(texts, "text", enc).select("applicant_id", "embedding")
-    return _write_and_read_vectors(spark, vectors, "applicant_id", out_path or work_path(spark, "applicant_vectors"))
+    return _write_and_read_vectors(spark, vectors, "applicant_id", out_path or work_path(spark, "applicant_vectors"),
+                                   enc.width)
 
 
 def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, table_root: str | None = None) -> DataFrame:
@@ -569,7 +575,10 @@ def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, tabl
     merge them into a versioned copy of the posting vector table.
 
     Added postings use their last jobs row in file order.  Stored vectors are
-    kept exactly; a rerun finds nothing to add and changes nothing.
+    kept exactly; a rerun finds nothing to add and changes nothing.  ``encoder``
+    must be the one that made the stored vectors: the table keeps its settings,
+    and a later run with another encoder fails, as cosines between the vectors
+    of two encoders mean nothing.
     """
     root = table_root or work_path(spark, "job_vectors_backfill")
     store = storage.VersionedTable(spark, root)
@@ -577,17 +586,15 @@ def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, tabl
     if stored is None:
         stored = job_vectors(spark, base_dir)
     width = vector_width(stored)
-    enc = embedding.resolve_encoder(spark, encoder, dim_hint=width or 384)
+    enc = embedding.resolve_encoder(spark, encoder, width or 384)
+    made_by = stored.schema["embedding"].metadata.get("encoder", repr(enc))
+    if made_by != repr(enc) or width not in (0, enc.width):
+        raise ValueError(f"the stored vectors ({made_by}, {width} wide) cannot be mixed with those of {enc}")
     needed = positives(spark, base_dir).select("job_id").distinct()
     lacking = needed.join(stored.select("job_id"), "job_id", "left_anti")
-    jobs = _t(spark, base_dir, "jobs", True)
-    last_rows = (jobs.groupBy(id_text("job_id").alias("job_id"))
-                     .agg(F.max_by(embedding_text("title", "job_description"), SRC_ORDER).alias("text")))
-    added = embedding.encode(last_rows.join(lacking, "job_id", "left_semi"), "text", enc).select("job_id", "embedding")
-    if width:
-        added = added.withColumn("embedding", F.when(F.size("embedding") == F.lit(width), F.col("embedding"))
-                                 .otherwise(F.raise_error(F.lit("encoder width differs from the stored vectors"))))
-    store.commit(stored.select("job_id", "embedding").unionByName(added))
+    added = embedding.encode(last_posting_texts(spark, base_dir).join(lacking, "job_id", "left_semi"), "text", enc)
+    merged = stored.select("job_id", "embedding").unionByName(added.select("job_id", "embedding"))
+    store.commit(merged.withMetadata("embedding", {"encoder": repr(enc)}))
     return store.read()
 
 

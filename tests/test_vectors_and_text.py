@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from matchwright.operators import embedding
-from matchwright.plans import jobs
+from matchwright.plans import jobs, refresh
 
 
 def test_hashing_encoder_unit_length_and_deterministic(spark):
@@ -104,11 +107,47 @@ def test_pooled_encoding_reads_whole_texts():
             out.append(v)
         return np.asarray(out)
 
+    def cut(text):
+        return embedding.token_pieces(text, [m.span() for m in re.finditer(r"\S+", text)], 3)
+
     long_text = "a bb ccc dddd a bb ccc"
-    got = embedding.pooled_encode(bag, [long_text, "", None], max_words=3, normalize=False)
+    got = embedding.pooled_encode(bag, [long_text, "", None], cut, normalize=False)
     # Pieces: "a bb ccc", "dddd a bb", "ccc" -> their mean, so the tail words count.
     want = (bag(["a bb ccc"])[0] + bag(["dddd a bb"])[0] + bag(["ccc"])[0]) / 3
     assert np.allclose(got[0], want)
     assert np.allclose(got[1], 0) and np.allclose(got[2], 0)
-    unit = embedding.pooled_encode(bag, [long_text], max_words=3)
+    unit = embedding.pooled_encode(bag, [long_text], cut)
     assert abs(np.linalg.norm(unit[0]) - 1) < 1e-6
+
+
+def test_pieces_are_cut_between_words_where_possible():
+    # Tokens of two characters; "abcdef" is one word of three tokens.
+    spans = [(0, 2), (3, 5), (5, 7), (8, 10), (10, 12), (12, 14)]
+    assert embedding.token_pieces("aa bbbb abcdef", spans, 2) == ["aa", "bbbb", "abcd", "ef"]
+    assert embedding.token_pieces("", [], 2) == [""]
+
+
+def test_default_encoder_never_depends_on_what_is_installed(spark, monkeypatch):
+    monkeypatch.delenv("MATCHWRIGHT_ENCODER", raising=False)
+    monkeypatch.setattr(embedding.importlib.util, "find_spec", lambda name: None)
+    with pytest.raises(RuntimeError, match="sentence-transformers"):
+        embedding.resolve_encoder(spark)
+    monkeypatch.setenv("MATCHWRIGHT_ENCODER", "hashing")
+    assert embedding.resolve_encoder(spark, width=7) == embedding.HashingEncoder(7)
+
+
+def test_backfill_refuses_another_encoder(spark, data_dir, tmp_path):
+    base, root = str(data_dir / "sf0.001"), str(tmp_path / "vectors")
+    jobs.vector_table_backfill(spark, base, embedding.HashingEncoder(64), root)
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        jobs.vector_table_backfill(spark, base, embedding.HashingEncoder(64, seed=1), root)
+
+
+def test_whole_chain_scores_every_pair_with_a_posting_and_a_work_history(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    scored = refresh.end_to_end_match_refresh(spark, base, encoder=embedding.HashingEncoder(32))
+    table = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in ("candidate_pairs", "jobs", "experience")}
+    want = (table["candidate_pairs"].join(table["jobs"], "job_id", "left_semi")
+            .join(table["experience"], "applicant_id", "left_semi"))
+    pairs = lambda df: {(int(r[0]), int(r[1])) for r in df.select("applicant_id", "job_id").collect()}
+    assert pairs(scored) == pairs(want) != set()
