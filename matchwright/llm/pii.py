@@ -30,8 +30,8 @@ PATTERNS = {
     "male": rf"(?<!\p{{L}})(?:{_TITLES['male']})\.? {_NAME}(?:[ -]{_NAME}){{0,2}}",
 }
 ANY = "|".join(PATTERNS.values())
-#: Every entity holds a digit or a title, so most texts need no closer look.
-HINT = rf"\d|{_TITLES['female']}|{_TITLES['male']}"
+#: Every entity holds a digit, an @ or a title, so most texts need no closer look.
+HINT = rf"[\d@]|{_TITLES['female']}|{_TITLES['male']}"
 
 _SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo"],
