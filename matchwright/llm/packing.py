@@ -6,6 +6,7 @@ import base64
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ CAPACITY = 1024
 END = 2
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that the tokenizer has besides those of its rank file; they are never split.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def load_encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
-    """An encoder from the lines of a rank file (token in base 64, then its id); special tokens are ordinary text."""
+    """An encoder from the lines of a rank file (token in base 64, then its id) that also knows the ``SPECIAL`` tokens."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_to_numpy
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
+    return partial(encoding.encode_to_numpy, allowed_special="all")
 
 
 def tokenized_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ranks_path: str | None = None,
