@@ -1,11 +1,11 @@
-"""Scoring texts with a smoothed bigram model run as a weighted backoff automaton.
-
-The automaton has a state for every word seen in training and one state without
-history.  A state has an arc for every word that followed it; any other word
-takes the state's failure arc, at its cost, to the state without history.  No
-task ever holds the whole automaton: documents are kept in chunks, every chunk
-asks for the counts of its own words and word pairs, and builds the part of the
-automaton that its texts can reach.
+"""Scoring texts with a smoothed trigram model run as a weighted backoff automaton.
+
+The automaton has a state for every pair of words seen in training, one for
+every word and one without history.  A state has an arc for every word that
+followed it; any other word takes the state's failure arc, at its cost, to the
+state with one word less of history.  No task ever holds the whole automaton:
+documents are kept in chunks, every chunk asks for the counts of its own words,
+pairs and triples, and builds the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from matchwright.llm.storage import written
 
 #: Hashes that stand for the end and the start of a text.
 END, START = np.uint64(1), np.uint64(2)
-#: Words of a chunk of documents, and distinct words and pairs counted by a task.
+#: Words of a chunk of documents, and distinct words, pairs and triples counted by a task.
 CHUNK_TOKENS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
 
@@ -61,8 +61,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed()
 
 
-def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word number and pair hash of every token, whether it trains, and where documents begin."""
+def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word number, pair hash and triple hash of every token, whether it trains, and where documents begin.
+
+    The first token of a text has only the start before it; its triple is its pair.
+    """
     stream = np.frombuffer(chunk["stream"], "<u4")
     types = np.frombuffer(chunk["types"], np.uint64)
     sizes = np.array(chunk["sizes"], np.int64)
@@ -71,15 +74,18 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     before[first] = START
-    return stream, mix(before * np.uint64(0x9E3779B97F4A7C15) ^ tokens, 8), np.repeat(~np.array(chunk["held_out"], bool), sizes), first
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) ^ tokens, 8)
+    triples = np.empty_like(pairs)
+    triples[1:] = mix(pairs[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ tokens[1:], 9)
+    triples[first] = pairs[first]
+    return stream, pairs, triples, np.repeat(~np.array(chunk["held_out"], bool), sizes), first
 
 
-def _asked(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct hashes of a chunk's words and pairs, their counts in training texts, and each token's places among them."""
-    stream, pairs, trains, _ = _grams(chunk)
-    types = np.frombuffer(chunk["types"], np.uint64)
-    seen, at = np.unique(pairs, return_inverse=True)
-    return (types, np.bincount(stream, trains, len(types)).astype("<u4"), seen, np.bincount(at, trains, len(seen)).astype("<u4"), at)
+def _asked(chunk: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a chunk's words, pairs and triples: sorted distinct hashes, their counts in training texts, and each token's place among them."""
+    stream, pairs, triples, trains, _ = _grams(chunk)
+    asked = [(np.frombuffer(chunk["types"], np.uint64), stream)] + [np.unique(x, return_inverse=True) for x in (pairs, triples)]
+    return [(seen, np.bincount(at, trains, len(seen)).astype("<u4"), at) for seen, at in asked]
 
 
 def _bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -89,18 +95,19 @@ def _bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text",
                            trust: float = 0.5, pull: float = 5.0) -> DataFrame:
-    """Log10 probability of every text under a bigram model of the rows where ``held_out`` is false.
+    """Log10 probability of every text under a trigram model of the rows where ``held_out`` is false.
 
     Tokens are the words, A-Z as a-z, and one end.  Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (by single words, 0.1 added to each count and
     one more word for all unseen ones) and ``score``.
 
-    After word u, word w has probability t(u) * c(u w) / c(u) + (1 - t(u)) * p(w),
-    where p(w) is that of the single word and t(u) = trust * c(u) / (c(u) + pull)
-    grows with what is known of u.  So a pair that was not seen costs 1 - t(u),
-    the weight of u's failure arc.  A null or empty text is
-    an end alone; a null ``held_out`` counts as false; rows that repeat an id are
+    After the history h, word w has probability t(h) * c(h w) / c(h) + (1 - t(h)) * p(w),
+    where t(h) = trust * c(h) / (c(h) + pull) grows with what is known of h.  For
+    a history of two words p(w) is the probability after the later one, and for
+    one word that of the single word.  So a word that was not seen after h costs
+    1 - t(h), the weight of h's failure arc.  The first token has only the start
+    as its history.  A null or empty text is an end alone; a null ``held_out`` counts as false; rows that repeat an id are
     scored each.  Without training rows all texts are scored by p(w) for no
     counts.
     """
@@ -115,8 +122,7 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch.to_pylist():
-                types, type_counts, pairs, pair_counts, _ = _asked(chunk)
-                for kind, hashes, counts in ((1, types, type_counts), (2, pairs, pair_counts)):
+                for kind, (hashes, counts, _) in enumerate(_asked(chunk), 1):
                     cuts = _bucket_bounds(hashes, buckets)
                     rows = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
                     yield pa.RecordBatch.from_arrays([
@@ -142,19 +148,23 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
 
     def score(chunk_rows: pa.Table, answered: pa.Table) -> pa.Table:
         chunk = chunk_rows.to_pylist()[0]
-        stream, _, _, first = _grams(chunk)
-        *_, at = _asked(chunk)
+        *_, first = _grams(chunk)
         answered = answered.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-        words, pairs = (np.frombuffer(b"".join(answered.filter(pc.equal(answered["kind"], k))["totals"].to_pylist()), "<u4") for k in (1, 2))
-        count = words[stream].astype(np.float64)
+        count, pairs, triples = (
+            np.frombuffer(b"".join(answered.filter(pc.equal(answered["kind"], k))["totals"].to_pylist()), "<u4")[at].astype(np.float64)
+            for k, (*_, at) in enumerate(_asked(chunk), 1))
         alone = (count + 0.1) / floor
-        # The state before each token is the word before it; texts begin in the start state.
-        history = np.empty_like(count)
-        history[1:] = count[:-1]
-        history[first] = starts
-        arc = trust * pairs[at] / (history + pull)
-        failure = 1 - trust * history / (history + pull)
-        weight = np.log10(arc + failure * alone)
+
+        def after(seen: np.ndarray, shorter: np.ndarray, at_start: int, likely: np.ndarray) -> np.ndarray:
+            """Probability of each token in the state whose history was seen as often as ``shorter`` says for the token before."""
+            history = np.empty_like(shorter)
+            history[1:] = shorter[:-1]
+            history[first] = at_start
+            return trust * seen / (history + pull) + (1 - trust * history / (history + pull)) * likely
+
+        one = after(pairs, count, starts, alone)
+        triples[first] = 0  # Texts begin in the start state, which has no longer one.
+        weight = np.log10(after(triples, pairs, 0, one))
         add = lambda x: np.add.reduceat(x, first)
         n = len(first)
         return pa.table({"doc_id": pa.array(chunk["ids"], pa.int64()), "held_out": pa.array(chunk["held_out"], pa.bool_()),
