@@ -18,9 +18,12 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Notices that say nothing about the subject of a document.
+#: Words of the longest sentence that counts as a notice; longer ones speak of something else too.
+NOTICE_WORDS = 15
+#: What notices say that tell nothing about the subject of a document.
 BOILERPLATE = (r"(?i)\b(?:licen[sc]ed under|under the \w+ licen[sc]e|all rights reserved|copyright (?:\(c\)|©|\d{4})"
-               r"|terms of (?:use|service)|privacy policy|cookie(?:s| policy)|enable javascript|subscribe to our"
+               r"|terms of (?:use|service)|privacy policy|enable javascript|subscribe to our"
+               r"|(?:use[sd]?|using|accept(?: all)?|store[sd]?|enable|our|third-party) cookies|cookies? (?:policy|settings|preferences|notice|help us)"
                r"|sign (?:in|up) (?:to|for|with)|click here|read more|share (?:this|on))\b")
 #: Marks that separate the entries of a navigation bar.
 SEPARATOR = r"[|»›·•→]|\s[>/]\s"
@@ -31,7 +34,9 @@ def line_fails(line: Column, max_symbol_share: float = 0.1, max_marks_per_word:
     """Whether a line is punctuation noise, a navigation bar or a boilerplate notice.
 
     An empty line passes.  Navigation means at least ``min_separators``
-    separators with three words or fewer between them on average.
+    separators with three words or fewer between them on average.  A line is
+    boilerplate if short sentences with such a phrase make up most of it, so a
+    paragraph may mention one.
     """
     words = F.regexp_count(line, F.lit(WORD))
     symbols = F.regexp_count(line, F.lit(SYMBOL))
@@ -39,7 +44,10 @@ def line_fails(line: Column, max_symbol_share: float = 0.1, max_marks_per_word:
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     punctuation = (symbols > max_symbol_share * F.length(line)) | ((marks > 3) & (marks > max_marks_per_word * words))
     navigation = (separators >= min_separators) & (words <= 4 * (separators + 1))
-    return punctuation | navigation | line.rlike(BOILERPLATE)
+    notices = F.filter(F.split(line, r"(?<=[.!?])\s+"),
+                       lambda s: s.rlike(BOILERPLATE) & (F.regexp_count(s, F.lit(WORD)) <= NOTICE_WORDS))
+    boilerplate = line.rlike(BOILERPLATE) & (2 * F.length(F.array_join(notices, " ")) > F.length(line))
+    return punctuation | navigation | boilerplate
 
 
 def _combined(values: Column, distance: int) -> Column:
