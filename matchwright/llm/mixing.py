@@ -43,8 +43,9 @@ def capped_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
         "left": F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)),
         "heavy": F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))})
     # The first source whose fair level lies within its cap sets the level for itself and all after it.
+    # First means first in the order of the sums, also among sources of equal fill.
     level = F.min(F.when(F.col("left") / F.col("heavy") <= F.col("fill"),
-                         F.struct("fill", (F.col("left") / F.col("heavy")).alias("at")))).over(everything)
+                         F.struct("fill", F.col("source").isNull().alias("unnamed"), "source", (F.col("left") / F.col("heavy")).alias("at")))).over(everything)
     return (rows.withColumn("level", level["at"])
             .withColumn("target", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))))
             .select("source", "source_size", "weight", "target"))
