@@ -97,7 +97,7 @@ def repeated_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> D
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS,
-                min_chars: int = MIN_CHARS) -> DataFrame:
+                min_chars: int = MIN_CHARS, row: str | None = None) -> DataFrame:
     """Remove from each document the lines that already occurred in the corpus, up to ``edits`` edits.
 
     Lines are compared as they stand, without white space at their ends.  The
@@ -109,25 +109,27 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
     empty one empty, with nothing removed; a document whose lines all occurred
     before keeps its row with an empty text.  Rows with a null id come last in
     the order; rows that repeat an id count as one document read again, so of
-    equal lines at the same place of such rows none is removed.
+    equal lines at the same place of such rows none is removed.  If ``row`` names
+    a column that numbers the rows, each row is a document of its own instead.
     """
     stripped = F.trim("l", F.lit(" \t\r\x0b\x0c"))
-    placed = (docs.select(F.col(doc_id).alias("d"), F.posexplode(F.split(text, "\n")).alias("p", "l"))
-              .select(F.coalesce("d", F.lit(2**63 - 1)).alias("d"), "p", stripped.alias("line"))
+    number = F.col(row) if row else F.lit(0)
+    placed = (docs.select(F.col(doc_id).alias("d"), number.cast("long").alias("r"), F.posexplode(F.split(text, "\n")).alias("p", "l"))
+              .select(F.coalesce("d", F.lit(2**63 - 1)).alias("d"), "r", "p", stripped.alias("line"))
               .where(F.length("line") >= max(min_chars, edits + 1)))
     placed = placed.withColumn("line_id", F.xxhash64("line"))
-    firsts = written(placed.groupBy("line_id").agg(F.min(F.struct("d", "p")).alias("place")), "lines")
+    firsts = written(placed.groupBy("line_id").agg(F.min(F.struct("d", "r", "p")).alias("place")), "lines")
     near = repeated_lines(placed.select("line_id", "line"), firsts, edits).select("line_id", F.lit(True).alias("near"))
     known = firsts.join(near, "line_id", "left")
-    removed = (placed.select("line_id", "d", "p").join(known, "line_id")
-               .where((F.struct("d", "p") > F.col("place")) | F.col("near"))
-               .groupBy("d").agg(F.collect_set("p").alias("__places")))
+    removed = (placed.select("line_id", "d", "r", "p").join(known, "line_id")
+               .where((F.struct("d", "r", "p") > F.col("place")) | F.col("near"))
+               .groupBy(F.col("d").alias("__d"), F.col("r").alias("__r")).agg(F.collect_set("p").alias("__places")))
     lines = F.split(text, "\n")
     left = F.filter(F.transform(lines, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
                     lambda e: ~F.array_contains("__places", e["i"]))
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.select(*names, F.coalesce(doc_id, F.lit(2**63 - 1)).alias("__d"))
-            .join(removed.withColumnRenamed("d", "__d"), "__d", "left")
+    return (docs.select(*names, F.coalesce(doc_id, F.lit(2**63 - 1)).alias("__d"), number.cast("long").alias("__r"))
+            .join(removed, ["__d", "__r"], "left")
             .withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
                           "n_removed": F.coalesce(F.size("__places"), F.lit(0)).cast("long"),
                           text: F.when(F.col("__places").isNull(), F.col(text))

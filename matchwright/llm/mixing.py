@@ -75,7 +75,8 @@ def block_quotas(wanted: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, shards: int = 16,
-                blocks_per_source: int = 4000, seed: int = 7, rows_per_cell: int = 20_000) -> DataFrame:
+                blocks_per_source: int = 4000, seed: int = 7, rows_per_cell: int = 20_000,
+                row: str | None = None) -> DataFrame:
     """Decide how many words of each document the mix takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
@@ -88,12 +89,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     fall into taken blocks, repeats included, at most ``max_repeats`` times its
     size.  A null or empty text has size 0 and takes nothing; a null source is a
     source of its own; an empty table gives an empty result.  Rows that repeat
-    an id are mixed as separate rows.
+    an id are mixed as separate rows.  If ``row`` names a column that numbers the
+    rows, it is returned as ``row`` too, and rows without an id are drawn by it.
     """
+    carried = [F.col(row).alias("row")] if row else []
+    drawn_by = F.coalesce(F.col(doc_id), F.col(row)) if row else F.col(doc_id)
     sized = written(docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+        F.col(doc_id).alias("doc_id"), *carried, F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(shards)).cast("int").alias("shard")), "mix-sizes")
+        F.pmod(F.xxhash64(F.lit(seed), drawn_by), F.lit(shards)).cast("int").alias("shard")), "mix-sizes")
     parts = sized.groupBy("shard", "source").agg(F.sum("size").alias("part_size"))
     totals = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     targets = capped_targets(totals, weights, max_repeats)
@@ -109,10 +113,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     # Words from the start of the seeded order that are given once more than the rest.
     plan = plan.select(F.col("shard").alias("in_shard"), F.col("source").alias("of"), "full",
                        F.round(words - F.col("full") * F.col("part_size")).cast("long").alias("once_more"))
-    placed = running_totals(sized, ["shard", "source"], F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("size"), rows_per_cell)
+    order = F.xxhash64(F.lit(seed + 1), F.coalesce("doc_id", "row") if row else F.col("doc_id"))
+    placed = running_totals(sized, ["shard", "source"], order, F.col("size"), rows_per_cell)
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("once_more") - F.col("before")))
     taken = F.coalesce(F.col("full") * F.col("size") + extra, F.lit(0)).cast("long")
     placed = placed.join(plan, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("of")), "left")
     sources = targets.select(F.col("of").alias("name"), "source_size", "target")
     return (placed.withColumn("taken", taken).join(sources, F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "source", "size", "source_size", "target", "shard", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "shard", "taken", *(["row"] if row else [])))
