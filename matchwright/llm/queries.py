@@ -14,6 +14,7 @@ from matchwright.llm.pii import surrogate_texts as with_surrogates
 from matchwright.llm.quality_model import fit_quality_model, score_quality
 from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
+from matchwright.llm.token_counts import token_counts
 from matchwright.llm.vector_dedup import near_duplicate_vectors as linked_vectors
 from matchwright.session import table_path
 
@@ -82,3 +83,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that occurred before in the corpus."""
     return dedup_lines(_documents(spark, folder)).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def text_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    counted = token_counts(_documents(spark, folder))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
