@@ -16,6 +16,7 @@ from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
 from matchwright.llm.token_counts import token_counts
 from matchwright.llm.vector_dedup import near_duplicate_vectors as linked_vectors
+from matchwright.llm.whitening import whitened_embeddings as whitened
 from matchwright.session import table_path
 
 
@@ -89,3 +90,9 @@ def text_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> Dat
     """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
     counted = token_counts(_documents(spark, folder))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding along the 16 main components, each scaled to variance 1."""
+    rows = whitened(spark.read.parquet(table_path(folder, "embeddings")))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
