@@ -225,10 +225,11 @@ def last_forms(forms: DataFrame) -> DataFrame:
 def word_counts(docs: DataFrame, text: str = "text", pattern: str = LATIN_WORD, min_length: int = MIN_LENGTH,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """``word`` and ``n``, its occurrences, for the words of all texts, A-Z as a-z."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(F.explode(F.regexp_extract_all(lower, F.lit(pattern), F.lit(0))).alias("word"))
-    return (words.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_count))
+    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("word"))
+    # Each distinct word is lower-cased once, not each occurrence.
+    counted = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return counted.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def spelling_variants(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT,
