@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchwright.functions.text import id_text, is_missing, job_full_text, missing_to_empty
@@ -95,6 +95,11 @@ def posting_context(jobs: DataFrame, with_row_key: bool = False) -> DataFrame:
     return jobs.select(*cols)
 
 
+def city_in_text(app_city: str, haystack: Column) -> Column:
+    """1 if the lower-cased text ``haystack`` names the applicant's city, else 0, also when the city is missing."""
+    return F.when(is_missing(app_city), F.lit(0)).otherwise(F.contains(haystack, F.lower(F.col(app_city))).cast("int"))
+
+
 def location_flags(df: DataFrame, job_state="state_code", job_city="city", text="text",
                    app_state="exp_last_state", app_city="exp_last_city",
                    text_lower: str | None = None) -> DataFrame:
@@ -110,9 +115,7 @@ def location_flags(df: DataFrame, job_state="state_code", job_city="city", text=
     haystack = low(text) if text_lower is None else F.coalesce(F.col(text_lower), F.lit(""))
     return (df.withColumn("state_match", (low(job_state) == low(app_state)).cast("int"))
               .withColumn("city_match", (low(job_city) == low(app_city)).cast("int"))
-              .withColumn("location_match",
-                          F.when(is_missing(app_city), F.lit(0))
-                           .otherwise(F.contains(haystack, F.lower(F.col(app_city))).cast("int"))))
+              .withColumn("location_match", city_in_text(app_city, haystack)))
 
 
 def pair_location_flags(pairs: DataFrame, jobs: DataFrame, experience: DataFrame,

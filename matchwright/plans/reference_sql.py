@@ -33,6 +33,8 @@ REFERENCE_SQL_FILES = {
     "posting_engagement": "posting_engagement.sql",
     "applicant_activity": "applicant_activity.sql",
     "view_to_interest_conversion": "view_to_interest_conversion.sql",
+    "session_to_positive_rate": "session_positive_rate.sql",
+    "jobs_viewed_together": "viewed_together.sql",
 }
 
 
@@ -55,6 +57,7 @@ ORDERED_SQL_FILES = {
     "classification_report": "classification_report_ordered.sql",
     "job_postings_latest": "postings_latest_ordered.sql",
     "late_view_rows": "late_view_rows_ordered.sql",
+    "match_features_point_in_time": "features_when_viewed_ordered.sql",
 }
 
 

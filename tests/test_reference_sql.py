@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchwright.plans import jobs
+from matchwright.plans import behaviour, jobs
 from matchwright.plans.reference_sql import ORDERED_SQL_FILES, REFERENCE_SQL_FILES, sql_text
 from tests.frames import diff, duck, rows_of_spark, rows_of_sql
 
@@ -29,6 +29,8 @@ JOB_FUNCTIONS = {
     "posting_engagement": jobs.posting_engagement,
     "applicant_activity": jobs.applicant_activity,
     "view_to_interest_conversion": jobs.view_to_interest_conversion,
+    "session_to_positive_rate": behaviour.session_to_positive_rate,
+    "jobs_viewed_together": behaviour.jobs_viewed_together,
 }
 
 
@@ -62,6 +64,7 @@ ORDERED_JOBS = {
     "classification_report": jobs.classification_report,
     "job_postings_latest": jobs.job_postings_latest,
     "late_view_rows": jobs.late_view_rows,
+    "match_features_point_in_time": behaviour.match_features_point_in_time,
 }
 
 
