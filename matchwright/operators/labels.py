@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchwright.functions.text import id_text, normalize_title
-from matchwright.sources.storage import VersionedTable
+from matchwright.sources.storage import BucketedTable
 
 PAIR = ["applicant_id", "job_id"]
 
@@ -86,26 +86,18 @@ def positive_source_counts(views: DataFrame, interests: DataFrame, jobs: DataFra
     return counts_from_tagged(_tagged_sources(views, interests, jobs))
 
 
-def merge_labels(stored: DataFrame | None, new_positives: DataFrame) -> DataFrame:
-    """Upsert positives into a labeled pair table.
-
-    A new pair is inserted with label 1, a stored 0 becomes 1, a stored 1 stays.
-    The merge is idempotent, so repeating it after a stop changes nothing.
-    """
-    new = new_positives.select(*PAIR, F.lit(1).cast("int").alias("label"))
-    if stored is None:
-        return new.groupBy(*PAIR).agg(F.max("label").alias("label"))
-    return (stored.select(*PAIR, F.col("label").cast("int"))
-                  .unionByName(new)
-                  .groupBy(*PAIR).agg(F.max("label").cast("int").alias("label")))
+def merge_labels(pairs: DataFrame) -> DataFrame:
+    """One row per pair: a pair that is positive anywhere has label 1."""
+    return pairs.groupBy(*PAIR).agg(F.max(F.col("label").cast("int")).alias("label"))
 
 
 def upsert_positive_pairs(spark: SparkSession, target_root: str, new_positives: DataFrame) -> DataFrame:
-    """Merge ``new_positives`` into the versioned labeled table at ``target_root``.
+    """Merge ``new_positives`` into the labeled pair table stored at ``target_root``; return the table.
 
-    Returns the committed table read back from storage.
+    A new pair is inserted with label 1, a stored 0 becomes 1, a stored 1 stays.
+    Only the buckets of new pairs are rewritten, and repeating the merge changes
+    nothing.
     """
-    store = VersionedTable(spark, target_root)
-    merged = merge_labels(store.read(), new_positives)
-    store.commit(merged)
+    store = BucketedTable(spark, target_root, ["applicant_id"])
+    store.upsert(new_positives.select(*PAIR, F.lit(1).cast("int").alias("label")), merge_labels)
     return store.read()

@@ -49,6 +49,17 @@ def raw_tables_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.table_counts(tables)
 
 
+def csv_exports_land(spark: SparkSession, exports: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Land CSV exports of the five raw tables as typed tables below ``out_dir``; return control totals per column.
+
+    ``exports`` maps each table's name to its CSV file or folder.  The totals are
+    counted in the landed tables.
+    """
+    landed = out_dir or work_path(spark, "landed")
+    csv_io.land_csv_exports(spark, exports, landed)
+    return quality.control_totals(src.load_raw_tables(spark, landed, with_order=False))
+
+
 def required_columns_check(spark: SparkSession, base_dir: str, fail_on_missing: bool = True) -> DataFrame:
     """Presence of every required column, from the table schemas alone.
 
@@ -580,11 +591,9 @@ def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, tabl
     and a later run with another encoder fails, as cosines between the vectors
     of two encoders mean nothing.
     """
-    root = table_root or work_path(spark, "job_vectors_backfill")
-    store = storage.VersionedTable(spark, root)
-    stored = store.read()
-    if stored is None:
-        stored = job_vectors(spark, base_dir)
+    store = storage.BucketedTable(spark, table_root or work_path(spark, "job_vectors_backfill"), ["job_id"])
+    kept = store.read()
+    stored = job_vectors(spark, base_dir) if kept is None else kept
     width = vector_width(stored)
     enc = embedding.resolve_encoder(spark, encoder, width or 384)
     made_by = stored.schema["embedding"].metadata.get("encoder", repr(enc))
@@ -593,8 +602,10 @@ def vector_table_backfill(spark: SparkSession, base_dir: str, encoder=None, tabl
     needed = positives(spark, base_dir).select("job_id").distinct()
     lacking = needed.join(stored.select("job_id"), "job_id", "left_anti")
     added = embedding.encode(last_posting_texts(spark, base_dir).join(lacking, "job_id", "left_semi"), "text", enc)
-    merged = stored.select("job_id", "embedding").unionByName(added.select("job_id", "embedding"))
-    store.commit(merged.withMetadata("embedding", {"encoder": repr(enc)}))
+    new = _write(added.select("job_id", "embedding"), work_path(spark, "new_vectors"))
+    if kept is None:
+        new = stored.select("job_id", "embedding").unionByName(new)
+    store.upsert(new, lambda rows: rows.withMetadata("embedding", {"encoder": repr(enc)}))
     return store.read()
 
 
@@ -617,21 +628,15 @@ def csv_export(spark: SparkSession, base_dir: str, out_path: str | None = None)
 def job_postings_latest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the posting export into a one-row-per-posting table.
 
-    Each stored row keeps its ordering key (updated_at, then load sequence and
-    file position), so applying exports in several batches gives the same table
-    as applying them at once, and rerunning an export changes nothing.
+    Each stored row keeps its ordering key: ``updated_at``, then the time of its
+    export file, then its place there.  So exports can be applied in any order,
+    or again, and give the same table, and only the buckets of exported postings
+    are rewritten.
     """
-    root = table_root or work_path(spark, "postings")
-    store = storage.VersionedTable(spark, root)
-    stored = store.read()
-    seq = 0 if stored is None else (stored.agg(F.max("_load_seq")).first()[0] or 0) + 1
-    batch = (_t(spark, base_dir, "jobs", True)
-             .withColumn("_order", F.struct(F.lit(seq).alias("seq"), F.col(SRC_ORDER).alias("pos")))
-             .withColumn("_load_seq", F.lit(seq)).drop(SRC_ORDER))
-    if stored is not None:
-        batch = stored.unionByName(batch)
-    merged = profiles.latest_postings(batch, "_order")
-    store.commit(merged)
+    store = storage.BucketedTable(spark, table_root or work_path(spark, "postings"), ["job_id"])
+    rows = spark.read.parquet(table_path(base_dir, "jobs")).withColumn("_exported", F.col("_metadata.file_modification_time"))
+    rows = src.with_file_order(rows).withColumn("_order", F.struct("_exported", SRC_ORDER)).drop("_exported", SRC_ORDER)
+    store.upsert(rows, lambda both: profiles.latest_postings(both, "_order"))
     return store.read().select(*profiles.JOB_COLUMNS)
 
 
@@ -641,6 +646,41 @@ def labeled_pairs_merge(spark: SparkSession, base_dir: str, table_root: str | No
     return labels.upsert_positive_pairs(spark, root, positives(spark, base_dir))
 
 
+#: Tables that hold rows of applicants.
+APPLICANT_TABLES = ["experience", "job_views", "interests", "candidate_pairs", "applicant_vectors"]
+
+
+def applicant_store(spark: SparkSession, root: str, table: str) -> storage.BucketedTable:
+    """The stored copy of an applicant table below ``root``, in buckets by applicant."""
+    return storage.BucketedTable(spark, f"{root}/{table}", ["applicant_id"])
+
+
+def store_applicant_tables(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Store the applicant tables below ``root`` so that applicants can be erased from them.
+
+    Rows keep their place in the file as ``src_order``.
+    """
+    for name in APPLICANT_TABLES:
+        applicant_store(spark, root, name).upsert(_t(spark, base_dir, name, True), lambda rows: rows)
+
+
+def applicant_erasure(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Erase the applicants listed in the one column of ``requests`` from every stored applicant table.
+
+    Returns per table the rows before, removed and left, the last counted in the
+    table as written.  Ids are compared without white space around them; repeated
+    and unknown ones change nothing.  A run that was stopped is finished by the
+    next, and no file of the tables holds an erased row afterwards.
+    """
+    report = []
+    for name in APPLICANT_TABLES:
+        store = applicant_store(spark, root, name)
+        before = store.read().count()
+        removed = store.erase("applicant_id", requests)
+        report.append((name, before, removed, store.read().count()))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint")
+
+
 def approx_nearest_jobs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Approximate k most similar postings per applicant (clustered search)."""
     return ranking.approx_nearest_jobs(applicant_vectors(spark, base_dir), job_vectors(spark, base_dir), k)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchwright.functions.text import MISSING_TEXT_TOKENS
+from matchwright.operators import quality
 from matchwright.plans import jobs
 from matchwright.sources import csv
 from matchwright.sources.tables import RAW_TABLES, SRC_ORDER, MissingColumnsError, read_table
@@ -38,3 +39,39 @@ def test_an_export_without_a_required_column_fails_before_anything_is_written(sp
     assert not (tmp_path / "landed").exists()
     with pytest.raises(KeyError, match="jobs"):
         csv.land_csv_exports(spark, {}, str(tmp_path / "landed"))
+
+
+@pytest.fixture
+def odd_lines(tmp_path):
+    """A made-up export whose over-long lines end in empty fields, and one short line."""
+    path = tmp_path / "odd.csv"
+    path.write_text('Job.ID,Title\n1,"Cook, Senior"\n3,4,\n5\n7,"x\n,""y",\n8,9,,\n10,NA\n', encoding="utf-8")
+    return str(path)
+
+
+def test_lines_with_empty_extra_fields_are_too_long(spark, odd_lines):
+    rows = [("1", "Cook, Senior"), ("5", None), ("10", None)]
+    assert [tuple(r) for r in csv.read_csv_tolerant(spark, odd_lines).collect()] == rows
+    with pytest.raises(Exception, match="more fields than the header"):
+        csv.read_csv_strict(spark, odd_lines).collect()
+    assert csv.read_csv_or_empty(spark, odd_lines, ["a", "b"]).count() == 0
+    assert [r[0] for r in csv.read_csv_projected(spark, odd_lines, ["Title"]).collect()] == ["Cook, Senior", "4", None, 'x\n,"y', "9", None]
+
+
+def test_headings_are_named_like_the_tables(spark, data_dir, tmp_path, odd_lines):
+    assert [csv.column_name(h) for h in ("Job.ID", "Unnamed: 0", " view start", "job_id")] == ["job_id", "unnamed_0", "view_start", "job_id"]
+    exports = {}
+    for name in RAW_TABLES:
+        table = read_table(spark, str(data_dir / "sf0.001"), name).limit(20)
+        exports[name] = str(tmp_path / name)
+        csv.write_csv(table.toDF(*[c.replace("_", ".").title() for c in table.columns]), exports[name])
+    totals = jobs.csv_exports_land(spark, exports, str(tmp_path / "landed")).toPandas().set_index(["table_name", "column_name"])
+    assert set(totals.row_count) == {20} and totals.loc[("jobs", "job_id"), "data_type"] == "bigint"
+
+
+def test_control_totals_equal_plain_counts(spark):
+    rows = [(1, "ab", "x" * 100), (1, None, "x" * 100), (2, "é ", "x" * 99 + "y"), (None, "ab", "")]
+    table = spark.createDataFrame(rows, "id long, key string, n string")
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in quality.control_totals({"t": table, "none": table.limit(0).select("key")}).collect()}
+    assert got == {("t", "id"): ("bigint", 4, 1, 2, None), ("t", "key"): ("string", 4, 1, 2, 6), ("t", "n"): ("string", 4, 0, 3, 300),
+                   ("none", "key"): ("string", 0, 0, 0, 0)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchwright.operators import approx, labels
 from matchwright.plans import jobs
 from matchwright.sources import csv as csv_io
-from matchwright.sources.storage import VersionedTable
+from matchwright.sources.storage import BucketedTable
 from matchwright.streaming import views as streams
 
 
@@ -176,12 +176,15 @@ def test_postings_upsert_batches_and_rerun(spark, data_dir, tmp_path):
         part.to_parquet(d / "jobs.parquet", index=False)
         halves = jobs.job_postings_latest(spark, str(d), str(tmp_path / "halves"))
     assert sorted(map(tuple, halves.collect())) == want
+    # Applying the older half again changes nothing either.
+    replayed = jobs.job_postings_latest(spark, str(tmp_path / "half0"), str(tmp_path / "halves"))
+    assert sorted(map(tuple, replayed.collect())) == want
 
 
 def test_label_merge_prefixes_and_relabel(spark, tmp_path):
     root = str(tmp_path / "labels")
-    store = VersionedTable(spark, root)
-    store.commit(spark.createDataFrame([("1", "9", 0), ("2", "8", 0)], "applicant_id string, job_id string, label int"))
+    store = BucketedTable(spark, root, ["applicant_id"])
+    store.upsert(spark.createDataFrame([("1", "9", 0), ("2", "8", 0)], "applicant_id string, job_id string, label int"), labels.merge_labels)
     first = spark.createDataFrame([("1", "9")], "applicant_id string, job_id string")
     labels.upsert_positive_pairs(spark, root, first)
     full = spark.createDataFrame([("1", "9"), ("3", "7")], "applicant_id string, job_id string")
