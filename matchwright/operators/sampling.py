@@ -110,8 +110,8 @@ def _first_by_draw(candidates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def negatives_global(positives: DataFrame, applicant_pool: DataFrame, job_pool: DataFrame,
-                     neg_per_pos: int = 3, seed: int = 42, max_rounds: int = 20) -> DataFrame:
-    """Exactly min(neg_per_pos x |P|, E) distinct eligible pairs, label 0.
+                     neg_per_pos: int = 3, seed: int = 42, max_rounds: int = 20, wanted: int | None = None) -> DataFrame:
+    """Exactly min(neg_per_pos x |P|, E) distinct eligible pairs, label 0, or min(wanted, E) if ``wanted`` is given.
 
     ``applicant_pool``/``job_pool`` hold ``applicant_id``/``job_id`` (repeats
     allowed); ``positives`` holds pairs with ``label`` (only label 1 counts).
@@ -135,7 +135,7 @@ def negatives_global(positives: DataFrame, applicant_pool: DataFrame, job_pool:
     n_a, n_j, n_pos, in_space = _counts(apps, jobs, pos, in_space_pos)
     space = n_a * n_j
     eligible = space - in_space
-    target = min(neg_per_pos * n_pos, eligible)
+    target = min(neg_per_pos * n_pos if wanted is None else wanted, eligible)
     schema = "applicant_id string, job_id string, label int"
     spark = positives.sparkSession
     if target <= 0:

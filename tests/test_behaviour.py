@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from matchwright.operators.as_of import Total, known_by
 from matchwright.operators.co_viewing import CELL, common_viewers, paired_blocks, viewed_together
-from matchwright.operators.history import features_when_viewed
+from matchwright.operators.history import features_when_viewed, first_views
+from matchwright.operators.model import apply_model, auc, load_model
+from matchwright.plans import behaviour
 
 START = dt.datetime(2024, 3, 1)
 
@@ -94,3 +96,28 @@ def test_busy_applicant_is_spread_over_cells(spark):
     # An applicant with 100,000 views: no cell holds more than about two blocks of them.
     busy = spark.range(100_000).select(F.lit(1).alias("applicant_id"), F.col("id").alias("job_id"))
     assert paired_blocks(busy, block=1000).groupBy(*CELL).count().agg(F.max("count")).first()[0] < 2500
+
+
+def test_auc_counts_ties_half(spark):
+    draw = random.Random(3)
+    rows = [(draw.randrange(2), draw.choice([0.0, 0.5, 1.0, draw.random()])) for _ in range(400)]
+    scores = {label: [s for y, s in rows if y == label] for label in (0, 1)}
+    want = sum((p > n) + (p == n) / 2 for p in scores[1] for n in scores[0]) / len(scores[0]) / len(scores[1])
+    table = spark.createDataFrame(rows, "label int, match_probability double")
+    for cells in (256, 3):
+        assert abs(auc(table, cells=cells) - want) < 1e-12
+    assert auc(table.where("label = 1")) is None and auc(table.limit(0)) is None
+
+
+def test_backtest_keeps_parts_apart_and_saves_the_better_model(spark, data_dir, tmp_path):
+    base = str(data_dir / "sf0.01")
+    rows = {r.model: r for r in behaviour.match_model_backtest(spark, base, out_root=str(tmp_path)).collect()}
+    first = first_views(spark.read.parquet(f"{base}/job_views.parquet"))
+    early, late = (first.where(f"viewed_at {op} timestamp_ntz'2024-10-01'").count() for op in ("<", ">="))
+    assert set(rows) == {"logistic", "boosted_trees"} and all(r[1:3] == (early, late) and 0.5 < r.auc <= 1 for r in rows.values())
+    assert [r.selected for r in sorted(rows.values(), key=lambda r: r.auc)] == [False, True]
+    train, test = (spark.read.parquet(str(tmp_path / part)) for part in ("train", "test"))
+    assert train.join(test, ["applicant_id", "job_id"]).count() == 0
+    assert abs(test.where("label = 0").count() - 3 * late) <= 1 and train.where("label = 1").count() == early
+    chosen = apply_model(load_model(str(tmp_path / "model")), test)
+    assert auc(chosen) == max(r.auc for r in rows.values())
