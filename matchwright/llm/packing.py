@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchwright.llm.storage import written
+from matchwright.llm.token_counts import WHITE_SPACE
 
 CAPACITY = 1024
 END = 2
@@ -23,6 +24,8 @@ END = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that the tokenizer has besides those of its rank file; they are never split.
 SPECIAL = {"<|endoftext|>": 50256}
+#: Runs of white space that the splitting pattern can't take in one go.
+LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{10000,}}")
 
 
 def load_encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
@@ -31,7 +34,24 @@ def load_encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
-    return partial(encoding.encode_to_numpy, allowed_special="all")
+    special = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
+
+    def encode(text: str) -> np.ndarray:
+        if not LONG_SPACE.search(text):
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        ids: list[int] = []
+        for part in special.split(text):
+            at = 0
+            for run in LONG_SPACE.finditer(part):
+                # The last space of a run belongs to the word after it, if there is one.
+                end = run.end() - (run.end() < len(part))
+                ids += encoding.encode(part[at:run.start()], allowed_special="all")
+                ids += encoding._encode_single_piece(part[run.start():end])
+                at = end
+            ids += encoding.encode(part[at:], allowed_special="all")
+        return np.array(ids, np.uint32)
+
+    return encode
 
 
 def tokenized_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ranks_path: str | None = None,

@@ -16,8 +16,8 @@ from matchwright.llm.storage import written
 
 _GAP = r"[^\p{L}\p{N}\n]{1,6}"
 _TITLES = {"female": r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа", "male": r"Mr|Herr|Señor|Monsieur|г-н"}
-#: A capitalised word, without the ending of a possessive.
-_NAME = r"\p{Lu}(?:\p{Ll}|['’](?!s?(?!\p{L})))+"
+#: A capitalised word, without the ending of a possessive.  No run is tried twice, so a very long one is harmless.
+_NAME = r"\p{Lu}(?:\p{Ll}++|['’](?!s?(?!\p{L})))++"
 _COUNTRY = r"(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Phone numbers with a country code, then national ones; the end of a longer number is none.
 _PHONES = [
@@ -32,7 +32,8 @@ _PHONES = [
 
 #: Entity types and their patterns, tried in this order at each place of a text.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[A-Za-z0-9-]{1,63}\.){1,9}[A-Za-z]{2,63}",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,4})?(?![\p{L}\p{N}])",
     "phone": "|".join(_PHONES),
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
@@ -58,6 +59,12 @@ def _normal(entity: Column, kind: Column) -> Column:
                    .otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}@.]|\.(?=$| )", "")))
 
 
+def _identity(entity: Column, kind: Column) -> Column:
+    """What all spellings of an entity have in common; that of a very long one is a hash."""
+    plain = _normal(entity, kind)
+    return F.concat_ws(":", kind, F.when(F.length(plain) > 64, F.sha2(plain, 256)).otherwise(plain))
+
+
 def _untitled(name: Column) -> Column:
     return F.regexp_replace(name, r"^\S+ ", "")
 
@@ -83,16 +90,20 @@ def _new_name(word: Column, gender: Column, key: str, attempt: Column) -> Column
 def surrogate(entity: Column, kind: Column, norm: Column, key: str, attempt: Column) -> Column:
     """The replacement for an entity of a type; ``attempt`` numbers the draws after a collision."""
     def replaced(text: Column, hexadecimal: Column) -> Column:
-        marked = F.transform(F.split(text, ""), lambda c, i: F.struct(c.alias("c"), F.length(
-            F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")).alias("n")))
-        def one(m: Column) -> Column:
+        # Letters and digits are numbered, whatever stands between them.  Only short entities have anything there.
+        def marked(number) -> Column:
+            return F.transform(F.split(text, ""), lambda c, i: F.struct(c.alias("c"), number(i).cast("int").alias("n")))
+        def one(m: Column, letters: int) -> Column:
             drawn = _draw(key, norm, attempt, m["n"])
-            letters = F.when(hexadecimal, 6).otherwise(26)
             small = F.chr(F.lit(97) + F.pmod(drawn, letters))
             return (F.when(m["c"].rlike("[0-9]"), F.pmod(drawn, F.lit(10)).cast("string"))
                     .when(m["c"].rlike(r"\p{IsCyrillic}"), F.translate(small, "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"))
                     .when(m["c"].rlike(r"\p{Lu}"), F.upper(small)).when(m["c"].rlike(r"\p{L}"), small).otherwise(m["c"]))
-        return F.array_join(F.transform(marked, one), "")
+        before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
+        characters = F.when(text.rlike(r"[^\p{L}\p{N}]"), marked(before)).otherwise(marked(lambda i: i + 1))
+        # Whatever looks at the whole entity stays outside the functions of its characters.
+        return F.array_join(F.when(hexadecimal, F.transform(characters, lambda m: one(m, 6)))
+                            .otherwise(F.transform(characters, lambda m: one(m, 26))), "")
 
     octets = F.transform(F.split(entity, r"\."), lambda o, i: F.element_at(F.array(
         F.pmod(_draw(key, norm, attempt, i), F.lit(9)) + 1, F.pmod(_draw(key, norm, attempt, i), F.lit(90)) + 10,
@@ -118,7 +129,8 @@ def surrogate_texts(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str
 
     A name is found by its title.  Its other mentions in the same text, whole or
     by one of its words, get the same words of its surrogate; a word of several
-    names goes by the first of them.
+    names goes by the first of them.  A single word before another name is no
+    mention: "Anna Smith" is not the "Mrs. Anna Berg" of the same text.
 
     The distinct entities are gathered in a table.  Where two would get the same
     surrogate, or one would get a string that is itself an entity of the corpus,
@@ -133,7 +145,8 @@ def surrogate_texts(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str
     texts = texts.withColumn("mentions", F.sort_array(F.array_distinct(F.flatten(F.transform(
         "people", lambda p: F.concat(F.array(_untitled(p)), _words(p))))), asc=False))
     texts = texts.withColumn("more", F.when(F.size("mentions") > 0, F.concat(
-        F.lit(r"|(?<!\p{L})(?:"), F.array_join("mentions", "|"), F.lit(r")(?!\p{L})"))))
+        F.lit(r"|(?<!\p{L})(?:"), F.array_join(F.transform("mentions", lambda m: F.when(m.rlike("[ -]"), m).otherwise(
+            F.concat(m, F.lit(r"(?![ -]\p{Lu}\p{Ll})")))), "|"), F.lit(r")(?!\p{L})"))))
     again = F.regexp_extract_all("body", F.concat(F.lit(ANY), "more"), F.lit(0))
     hits = texts.select("row", "people", "mentions", "more", F.posexplode(
         F.when(F.col("more").isNull(), F.col("found")).otherwise(again)).alias("place", "found"))
@@ -145,14 +158,12 @@ def surrogate_texts(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str
     kind = F.lit("secret")
     for name in reversed(PATTERNS):
         kind = F.when(F.col("entity").rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
-    hits = written(hits.withColumn("kind", kind).withColumn(
-        "norm", F.concat_ws(":", "kind", _normal(F.col("entity"), F.col("kind")))), "entities")
+    hits = written(hits.withColumn("kind", kind).withColumn("norm", _identity(F.col("entity"), F.col("kind"))), "entities")
 
     drawn = lambda df: df.withColumn("new", surrogate(F.col("entity"), F.col("kind"), F.col("norm"), key, F.col("attempt")))
-    plain = _normal(F.col("new"), F.col("kind"))
     known = written(drawn(hits.select("entity", "kind", "norm").distinct().withColumn("attempt", F.lit(0))), "surrogates")
     while True:
-        by_norm = known.groupBy("norm").agg(F.min(F.concat_ws(":", "kind", plain)).alias("as"))
+        by_norm = known.groupBy("norm").agg(F.min(_identity(F.col("new"), F.col("kind"))).alias("as"))
         twice = by_norm.groupBy("as").agg(F.min("norm").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
         clash = by_norm.join(twice, "as").where("norm != first").select("norm").unionByName(
             by_norm.select("as").join(known.select(F.col("norm").alias("as")).distinct(), "as", "left_semi").join(by_norm, "as").select("norm")).distinct()

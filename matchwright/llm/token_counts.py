@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: White space as the tokenizer's own splitting pattern understands it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0410-\u044f"
 #: A pre-token: with the one space before it, a run of letters, of digits or of marks that an
 #: ASCII character ends, or else all up to the next white space; or white space up to that one space.
 PRE_TOKEN = re.compile(rf" ?[{_LETTERS}]++(?![^\x00-\x7f])| ?[0-9]++(?![^\x00-\x7f])| ?[!-&(-/:-@\[-`{{-~]++(?![^\x00-&(-\x7f])"
-                       rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+                       rf"| ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 #: Pre-tokens sent to all workers, at most; a pre-token is a candidate if it makes
 #: up one in ``RARE`` of some task's pre-tokens.
 FREQUENT = 1 << 14

@@ -35,3 +35,11 @@ def test_later_mentions_follow_the_name(spark):
     anna, berg, peter, *later = found.groups()
     assert later == [f"{anna} {berg}", peter, anna, berg] and "Anna" not in got[1].text and got[1].n_replaced == 6
     assert got[2].text == rows[1][1]
+
+
+def test_another_person_with_the_same_first_name_stays_apart(spark):
+    # Names and the account number are made up for the test.
+    text = "Mrs. Anna Berg met Anna Smith. Anna paid to DE44 5001 0517 5407 3249 31."
+    got = surrogate_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first().text
+    assert "met Anna Smith. " in got and ". Anna paid" not in got and "Berg" not in got
+    assert "5001" not in got and len(got.split(" to ")[1]) == len("DE44 5001 0517 5407 3249 31.")
