@@ -6,6 +6,7 @@ followed it; any other word takes the state's failure arc, at its cost, to the
 state with one word less of history.  No task ever holds the whole automaton:
 documents are kept in chunks, every chunk asks for the counts of its own words,
 pairs and triples, and builds the part of the automaton that its texts can reach.
+Its texts then run through it from left to right, each carrying its state.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,6 +29,17 @@ END, START = np.uint64(1), np.uint64(2)
 #: Words of a chunk of documents, and distinct words, pairs and triples counted by a task.
 CHUNK_TOKENS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
+#: Tokens that a run through the automaton scores; a longer text is several runs.
+RUN = 1 << 10
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """An array as bytes, compressed, since most counts are small and most words frequent."""
+    return zstandard.compress(values.tobytes(), 3)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +56,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "ids": pa.array([[d for d, *_ in held]], pa.list_(pa.int64())),
             "held_out": pa.array([[bool(h) for _, h, _ in held]], pa.list_(pa.bool_())),
             "sizes": pa.array([[len(t) for *_, t in held]], pa.list_(pa.int64())),
-            "types": pa.array([types.tobytes()], pa.binary()),
-            "stream": pa.array([stream.astype("<u4").tobytes()], pa.binary())}
+            "types": pa.array([_packed(types)], pa.binary()),
+            "stream": pa.array([_packed(stream.astype("<u4"))], pa.binary())}
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     for batch in batches:
@@ -66,8 +79,8 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 
     The first token of a text has only the start before it; its triple is its pair.
     """
-    stream = np.frombuffer(chunk["stream"], "<u4")
-    types = np.frombuffer(chunk["types"], np.uint64)
+    stream = _unpacked(chunk["stream"], "<u4")
+    types = _unpacked(chunk["types"], "<u8")
     sizes = np.array(chunk["sizes"], np.int64)
     first = np.cumsum(sizes) - sizes
     tokens = types[stream]
@@ -84,7 +97,7 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 def _asked(chunk: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For a chunk's words, pairs and triples: sorted distinct hashes, their counts in training texts, and each token's place among them."""
     stream, pairs, triples, trains, _ = _grams(chunk)
-    asked = [(np.frombuffer(chunk["types"], np.uint64), stream)] + [np.unique(x, return_inverse=True) for x in (pairs, triples)]
+    asked = [(_unpacked(chunk["types"], "<u8"), stream)] + [np.unique(x, return_inverse=True) for x in (pairs, triples)]
     return [(seen, np.bincount(at, trains, len(seen)).astype("<u4"), at) for seen, at in asked]
 
 
@@ -93,6 +106,70 @@ def _bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(hashes, edges), [len(hashes)]))
 
 
+class BackoffAutomaton:
+    """The states and arcs that a chunk's texts can reach, with log10 weights.
+
+    State 0 has no history.  It has an arc for every word; the states of single
+    words and pairs have arcs only for the words seen after them.  Where a state
+    has no arc, its failure arc leads to the state with one word less.
+    """
+
+    def __init__(self, weights: np.ndarray, targets: np.ndarray, arcs: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray],
+                 failures: tuple[np.ndarray, np.ndarray]):
+        """``weights`` and ``targets`` belong to state 0's arcs, by word; ``arcs`` are (state, word, weight, target)."""
+        self.weights, self.targets = weights, targets
+        self.words = len(weights)
+        state, word, weight, target = arcs
+        keys = state * self.words + word
+        self.keys, first = np.unique(keys, return_index=True)
+        self.arc_weights, self.arc_targets = weight[first], target[first]
+        self.failure_weights, self.failure_targets = failures
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight and next state of each run that reads its next word."""
+        states = states.copy()
+        total, target = np.zeros(len(states)), np.zeros(len(states), np.int64)
+        waiting = np.arange(len(states))
+        while len(waiting):
+            at_root = states[waiting] == 0
+            roots, waiting = waiting[at_root], waiting[~at_root]
+            total[roots] += self.weights[words[roots]]
+            target[roots] = self.targets[words[roots]]
+            if not len(waiting):
+                break
+            key = states[waiting] * self.words + words[waiting]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[at] == key
+            hit, waiting, at = waiting[found], waiting[~found], at[found]
+            total[hit] += self.arc_weights[at]
+            target[hit] = self.arc_targets[at]
+            total[waiting] += self.failure_weights[states[waiting]]
+            states[waiting] = self.failure_targets[states[waiting]]
+        return total, target
+
+    def scores(self, stream: np.ndarray, first: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+        """Log10 probability of every text; ``first`` says where each begins in ``stream``.
+
+        A long text is cut into runs.  As a state depends on two words at most, a
+        later run reads the two words before its part first, without counting them.
+        """
+        runs = -(-sizes // RUN)
+        text = np.repeat(np.arange(len(sizes)), runs)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
+        begin = first[text] + number * RUN
+        end = np.minimum(begin + RUN, first[text] + sizes[text])
+        at = np.where(number > 0, begin - 2, begin)
+        states = np.where(number > 0, 0, start)
+        total = np.zeros(len(text))
+        going = np.arange(len(text))
+        while len(going):
+            weight, states[going] = self.step(states[going], stream[at[going]])
+            total[going] += np.where(at[going] >= begin[going], weight, 0)
+            at[going] += 1
+            going = going[at[going] < end[going]]
+        return np.bincount(text, total, len(sizes))
+
+
 def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text",
                            trust: float = 0.5, pull: float = 5.0) -> DataFrame:
     """Log10 probability of every text under a trigram model of the rows where ``held_out`` is false.
@@ -128,15 +205,15 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
                     yield pa.RecordBatch.from_arrays([
                         pa.array([chunk["chunk"]] * len(rows), pa.int64()), pa.array([kind] * len(rows), pa.int32()),
                         pa.array([b for b, *_ in rows], pa.int32()), pa.array([hashes[i:j].tobytes() for _, i, j in rows], pa.binary()),
-                        pa.array([counts[i:j].tobytes() for _, i, j in rows], pa.binary())], names=["chunk", "kind", "bucket", "hashes", "counts"])
+                        pa.array([_packed(counts[i:j]) for _, i, j in rows], pa.binary())], names=["chunk", "kind", "bucket", "hashes", "counts"])
 
     def total(asked: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(x, np.uint64) for x in asked["hashes"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked["counts"].to_pylist()])
+        counts = np.concatenate([_unpacked(x, "<u4") for x in asked["counts"].to_pylist()])
         _, at = np.unique(np.concatenate(hashes), return_inverse=True)
         sums = np.bincount(at, counts)
         ends = np.cumsum([len(h) for h in hashes])
-        answers = [sums[at[e - len(h):e]].astype("<u4").tobytes() for h, e in zip(hashes, ends)]
+        answers = [_packed(sums[at[e - len(h):e]].astype("<u4")) for h, e in zip(hashes, ends)]
         return pa.table({"chunk": asked["chunk"], "kind": asked["kind"], "bucket": asked["bucket"], "totals": pa.array(answers, pa.binary()),
                          "known": pa.array([int((sums > 0).sum())] * len(answers), pa.int64())})
 
@@ -148,29 +225,43 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
 
     def score(chunk_rows: pa.Table, answered: pa.Table) -> pa.Table:
         chunk = chunk_rows.to_pylist()[0]
-        *_, first = _grams(chunk)
+        stream, *_, first = _grams(chunk)
+        stream, sizes = stream.astype(np.int64), np.array(chunk["sizes"], np.int64)
         answered = answered.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-        count, pairs, triples = (
-            np.frombuffer(b"".join(answered.filter(pc.equal(answered["kind"], k))["totals"].to_pylist()), "<u4")[at].astype(np.float64)
-            for k, (*_, at) in enumerate(_asked(chunk), 1))
-        alone = (count + 0.1) / floor
-
-        def after(seen: np.ndarray, shorter: np.ndarray, at_start: int, likely: np.ndarray) -> np.ndarray:
-            """Probability of each token in the state whose history was seen as often as ``shorter`` says for the token before."""
-            history = np.empty_like(shorter)
-            history[1:] = shorter[:-1]
-            history[first] = at_start
-            return trust * seen / (history + pull) + (1 - trust * history / (history + pull)) * likely
-
-        one = after(pairs, count, starts, alone)
-        triples[first] = 0  # Texts begin in the start state, which has no longer one.
-        weight = np.log10(after(triples, pairs, 0, one))
+        places = [at.astype(np.int64) for *_, at in _asked(chunk)]
+        words, pairs, triples = (
+            np.concatenate([_unpacked(x, "<u4") for x in answered.filter(pc.equal(answered["kind"], k))["totals"].to_pylist()]).astype(np.float64)
+            for k in (1, 2, 3))
+        _, pair_at, triple_at = places
+        # States: none, one for each word, the start, one for each pair.
+        start = 1 + len(words)
+        before = np.empty_like(stream)
+        before[1:] = 1 + stream[:-1]
+        before[first] = start
+        history = np.concatenate([[0.0], words, [starts], pairs])
+        missed = 1 - trust * history / (history + pull)
+        alone = (words + 0.1) / floor
+        # Every pair and triple is taken from the first place where it stands.
+        _, one = np.unique(pair_at, return_index=True)
+        _, two = np.unique(triple_at, return_index=True)
+        inner = np.ones(len(stream), bool)
+        inner[first] = False  # The first word of a text has only the start before it.
+        two = two[inner[two] & (triples[triple_at[two]] > 0)]
+        after_one = trust * pairs / (history[before[one]] + pull) + missed[before[one]] * alone[stream[one]]
+        from_pair = start + 1 + pair_at[two - 1]
+        after_two = trust * triples[triple_at[two]] / (history[from_pair] + pull) + missed[from_pair] * after_one[pair_at[two]]
+        seen = pairs > 0
+        arcs = (np.concatenate([before[one][seen], from_pair]), np.concatenate([stream[one][seen], stream[two]]),
+                np.log10(np.concatenate([after_one[seen], after_two])),
+                start + 1 + np.concatenate([np.flatnonzero(seen), pair_at[two]]))
+        shorter = np.concatenate([np.zeros(start + 1, np.int64), 1 + stream[one]])
+        automaton = BackoffAutomaton(np.log10(alone), np.where(words > 0, np.arange(1, start), 0), arcs, (np.log10(missed), shorter))
         add = lambda x: np.add.reduceat(x, first)
         n = len(first)
         return pa.table({"doc_id": pa.array(chunk["ids"], pa.int64()), "held_out": pa.array(chunk["held_out"], pa.bool_()),
-                         "n_tokens": pa.array(chunk["sizes"], pa.int64()), "n_known": pa.array(add((count > 0).astype(np.int64))),
-                         "train_tokens": pa.array([train_tokens] * n, pa.int64()), "base_score": pa.array(add(np.log10(alone))),
-                         "score": pa.array(add(weight))})
+                         "n_tokens": pa.array(chunk["sizes"], pa.int64()), "n_known": pa.array(add((words > 0).astype(np.int64)[stream])),
+                         "train_tokens": pa.array([train_tokens] * n, pa.int64()), "base_score": pa.array(add(np.log10(alone)[stream])),
+                         "score": pa.array(automaton.scores(stream, first, sizes, start))})
 
     return (chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -106,12 +108,27 @@ def _probability(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return max(float(theta[0]), 1e-3), float(theta[1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "label",
+                   max_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``label`` of at most ``max_rows`` labelled documents, for fitting a model.
+
+    The documents are drawn by a hash of their id, so copies of a text are drawn
+    one by one.  As the drawn labels are few they go to the texts, and no text is
+    shuffled.  Labels other than 0 and 1, or of unknown documents, are ignored.
+    """
+    usable = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_id"), F.col(label).alias("label"))
+    drawn = usable.orderBy(F.xxhash64("_id"), "_id", "label").limit(max_rows)
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(drawn), "_id").select("text", "label")
+
+
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 4000) -> QualityModel:
     """Fit on rows with a text and a label of 0 or 1; other labels are ignored.
 
     The class log-count ratios count every row.  The hinge loss is fitted on at
-    most about ``max_rows`` rows drawn at random by a hash of the text, which
-    bounds what the driver holds.  Without rows of both classes every text gets
+    most ``max_rows`` rows, which bounds what the driver holds; they are drawn by a
+    hash of their features and of how often those occurred before, so copies of
+    one text don't crowd out the others.  Without rows of both classes every text gets
     the share of label 1 (one half without any rows).
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
@@ -139,17 +156,21 @@ def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "lab
     seen[:, counts[:, 0]] = counts[:, 1:].T
     rates = (seen + 1) / (totals[:, None] + 2)
     ratio = np.log(rates[1] / rates[0])
-    share = min(1.0, max_rows / int(totals.sum()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(0)):
-                found = ngram_indicators(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array([f.astype(np.int32).tobytes() for f in found], pa.binary()),
-                                                  batch.column(1).slice(row, len(found))], names=["features", "label"])
-
-    sample = chosen.mapInArrow(features, "features binary, label int").toArrow()
+                found = [f.astype(np.int32).tobytes() for f in ngram_indicators(data, offsets)]
+                order = []
+                for f in found:
+                    once = crc32(f)
+                    order.append(crc32(seen[once].to_bytes(8, "little"), once))
+                    seen[once] += 1
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1).slice(row, len(found)), pa.array(order, pa.int64())],
+                                                 names=["features", "label", "drawn"])
+
+    sample = (rows.mapInArrow(features, "features binary, label int, drawn long").orderBy("drawn", "features", "label")
+              .limit(max_rows).toArrow())
     sets = [np.frombuffer(x, np.int32) for x in sample["features"].to_pylist()]
     labels = sample["label"].to_numpy().astype(float)
     # The curve is fitted on rows that the margin has not seen.

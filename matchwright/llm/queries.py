@@ -11,7 +11,7 @@ from matchwright.llm.mixing import mix_sources
 from matchwright.llm.near_dup import near_duplicates
 from matchwright.llm.packing import packed_documents
 from matchwright.llm.pii import surrogate_texts as with_surrogates
-from matchwright.llm.quality_model import fit_quality_model, score_quality
+from matchwright.llm.quality_model import fit_quality_model, labelled_texts, score_quality
 from matchwright.llm.quality_rules import quality_rules
 from matchwright.llm.sharding import shard_by_bytes
 from matchwright.llm.token_counts import token_counts
@@ -54,7 +54,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by a model of the labelled ones, a third of them held out."""
     docs = _documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(table_path(folder, "labels")).where(_fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    scores = score_quality(docs, fit_quality_model(docs.join(labels, "doc_id")))
+    scores = score_quality(docs, fit_quality_model(labelled_texts(docs, labels)))
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
