@@ -27,7 +27,7 @@ from matchwright.llm.storage import written
 #: Hashes that stand for the end and the start of a text.
 END, START = np.uint64(1), np.uint64(2)
 #: Words of a chunk of documents, and distinct words, pairs and triples counted by a task.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 21
 COUNTED_AT_ONCE = 1 << 21
 #: Tokens that a run through the automaton scores; a longer text is several runs.
 RUN = 1 << 10
@@ -56,7 +56,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "ids": pa.array([[d for d, *_ in held]], pa.list_(pa.int64())),
             "held_out": pa.array([[bool(h) for _, h, _ in held]], pa.list_(pa.bool_())),
             "sizes": pa.array([[len(t) for *_, t in held]], pa.list_(pa.int64())),
-            "types": pa.array([_packed(types)], pa.binary()),
+            "types": pa.array([_packed_hashes(types)], pa.binary()),
             "stream": pa.array([_packed(stream.astype("<u4"))], pa.binary())}
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
@@ -80,7 +80,7 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     The first token of a text has only the start before it; its triple is its pair.
     """
     stream = _unpacked(chunk["stream"], "<u4")
-    types = _unpacked(chunk["types"], "<u8")
+    types = _unpacked_hashes(chunk["types"])
     sizes = np.array(chunk["sizes"], np.int64)
     first = np.cumsum(sizes) - sizes
     tokens = types[stream]
@@ -97,7 +97,7 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 def _asked(chunk: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For a chunk's words, pairs and triples: sorted distinct hashes, their counts in training texts, and each token's place among them."""
     stream, pairs, triples, trains, _ = _grams(chunk)
-    asked = [(_unpacked(chunk["types"], "<u8"), stream)] + [np.unique(x, return_inverse=True) for x in (pairs, triples)]
+    asked = [(_unpacked_hashes(chunk["types"]), stream)] + [np.unique(x, return_inverse=True) for x in (pairs, triples)]
     return [(seen, np.bincount(at, trains, len(seen)).astype("<u4"), at) for seen, at in asked]
 
 
@@ -106,6 +106,17 @@ def _bucket_bounds(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(hashes, edges), [len(hashes)]))
 
 
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, byte by byte: the high bytes are nearly all 0 and vanish."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 class BackoffAutomaton:
     """The states and arcs that a chunk's texts can reach, with log10 weights.
 
@@ -204,11 +215,11 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
                     rows = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([chunk["chunk"]] * len(rows), pa.int64()), pa.array([kind] * len(rows), pa.int32()),
-                        pa.array([b for b, *_ in rows], pa.int32()), pa.array([hashes[i:j].tobytes() for _, i, j in rows], pa.binary()),
+                        pa.array([b for b, *_ in rows], pa.int32()), pa.array([_packed_hashes(hashes[i:j]) for _, i, j in rows], pa.binary()),
                         pa.array([_packed(counts[i:j]) for _, i, j in rows], pa.binary())], names=["chunk", "kind", "bucket", "hashes", "counts"])
 
     def total(asked: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x, np.uint64) for x in asked["hashes"].to_pylist()]
+        hashes = [_unpacked_hashes(x) for x in asked["hashes"].to_pylist()]
         counts = np.concatenate([_unpacked(x, "<u4") for x in asked["counts"].to_pylist()])
         _, at = np.unique(np.concatenate(hashes), return_inverse=True)
         sums = np.bincount(at, counts)
