@@ -27,8 +27,11 @@ from matchwright.llm.storage import written
 #: Hashes that stand for the end and the start of a text.
 END, START = np.uint64(1), np.uint64(2)
 #: Words of a chunk of documents, and distinct words, pairs and triples counted by a task.
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 20
 COUNTED_AT_ONCE = 1 << 21
+#: Pairs and triples are told apart by the upper 56 bits of their hashes: among ten billion
+#: different ones, one in seven million shares its count with another.  Words keep all 64 bits.
+GRAM_BITS = np.uint64(2**64 - 2**8)
 #: Tokens that a run through the automaton scores; a longer text is several runs.
 RUN = 1 << 10
 
@@ -91,7 +94,7 @@ def _grams(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     triples = np.empty_like(pairs)
     triples[1:] = mix(pairs[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ tokens[1:], 9)
     triples[first] = pairs[first]
-    return stream, pairs, triples, np.repeat(~np.array(chunk["held_out"], bool), sizes), first
+    return stream, pairs & GRAM_BITS, triples & GRAM_BITS, np.repeat(~np.array(chunk["held_out"], bool), sizes), first
 
 
 def _asked(chunk: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
