@@ -33,7 +33,7 @@ COUNTED_AT_ONCE = 1 << 21
 #: different ones, one in seven million shares its count with another.  Words keep all 64 bits.
 GRAM_BITS = np.uint64(2**64 - 2**8)
 #: Tokens that a run through the automaton scores; a longer text is several runs.
-RUN = 1 << 10
+RUN = 1 << 8
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -135,8 +135,8 @@ class BackoffAutomaton:
         self.words = len(weights)
         state, word, weight, target = arcs
         keys = state * self.words + word
-        self.keys, first = np.unique(keys, return_index=True)
-        self.arc_weights, self.arc_targets = weight[first], target[first]
+        order = np.argsort(keys)
+        self.keys, self.arc_weights, self.arc_targets = keys[order], weight[order], target[order]
         self.failure_weights, self.failure_targets = failures
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,8 +256,10 @@ def text_log_probabilities(docs: DataFrame, held_out: str, doc_id: str = "doc_id
         missed = 1 - trust * history / (history + pull)
         alone = (words + 0.1) / floor
         # Every pair and triple is taken from the first place where it stands.
-        _, one = np.unique(pair_at, return_index=True)
-        _, two = np.unique(triple_at, return_index=True)
+        one, two = np.empty(len(pairs), np.int64), np.empty(len(triples), np.int64)
+        backwards = np.arange(len(stream))[::-1]
+        one[pair_at[::-1]] = backwards
+        two[triple_at[::-1]] = backwards
         inner = np.ones(len(stream), bool)
         inner[first] = False  # The first word of a text has only the start before it.
         two = two[inner[two] & (triples[triple_at[two]] > 0)]
