@@ -17,6 +17,8 @@ from matchwright.functions.text import embedding_text, id_text, job_full_text
 from matchwright.operators import embedding
 from matchwright.operators import features as feat
 from matchwright.operators import approx, labels, model, profiles, quality, ranking, sampling
+from matchwright.operators.similar_titles import similar_titles
+from matchwright.operators.work_spells import years_worked
 from matchwright.session import ensure_checkpoint_dir, table_path, work_path
 from matchwright.sources import csv as csv_io
 from matchwright.sources import storage
@@ -233,6 +235,16 @@ def experience_tenure_years(spark: SparkSession, base_dir: str, as_of=None) -> D
     return profiles.experience_tenure_years(_t(spark, base_dir, "experience"), as_of)
 
 
+def applicant_years_worked(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per applicant: time worked without counting parallel positions twice, and the gaps between positions."""
+    return years_worked(_t(spark, base_dir, "experience"), as_of)
+
+
+def interest_titles_similar(spark: SparkSession, base_dir: str, min_similarity: float = 0.6) -> DataFrame:
+    """Stated interests with the posting titles that share most of their words, in any order."""
+    return similar_titles(_t(spark, base_dir, "interests"), _t(spark, base_dir, "jobs"), min_similarity)
+
+
 def job_full_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per jobs row: the full posting text."""
     return _t(spark, base_dir, "jobs").select(id_text("job_id").alias("job_id"), job_full_text().alias("text"))

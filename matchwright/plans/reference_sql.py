@@ -35,6 +35,8 @@ REFERENCE_SQL_FILES = {
     "view_to_interest_conversion": "view_to_interest_conversion.sql",
     "session_to_positive_rate": "session_positive_rate.sql",
     "jobs_viewed_together": "viewed_together.sql",
+    "applicant_years_worked": "years_worked.sql",
+    "interest_titles_similar": "similar_titles.sql",
 }
 
 

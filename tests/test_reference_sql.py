@@ -31,6 +31,8 @@ JOB_FUNCTIONS = {
     "view_to_interest_conversion": jobs.view_to_interest_conversion,
     "session_to_positive_rate": behaviour.session_to_positive_rate,
     "jobs_viewed_together": behaviour.jobs_viewed_together,
+    "applicant_years_worked": jobs.applicant_years_worked,
+    "interest_titles_similar": jobs.interest_titles_similar,
 }
 
 
