@@ -4,7 +4,7 @@ Two lines within ``edits`` edits of each other must agree on at least one of
 ``edits + 1`` equal segments of the shorter line.  So each line is indexed
 under its own segments and probes, for every length it can match, the few
 substrings at which such a segment can begin.  Lines that meet under a key are
-verified with a banded edit distance.
+verified with a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -58,6 +58,37 @@ def _sketched(lines: DataFrame) -> DataFrame:
         pairs, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))).drop("chars")
 
 
+def within_edits(a: str, b: str, edits: int) -> Column:
+    """Whether the texts in columns ``a`` and ``b``, neither empty, lie within ``edits`` edits of each other.
+
+    Only the ``2 * edits + 1`` diagonals around the main one can matter, and each
+    is one bit.  For every character of ``b`` a mask says on which diagonals ``a``
+    has the same one.  Row ``e`` of the state holds the diagonals that are reached
+    with at most ``e`` edits; shifts and masks move them all on at once.
+    """
+    width = 2 * edits + 1
+
+    def mask(chars: Column, char: Column, at: Column) -> Column:
+        bits = [F.when(F.get(chars, at + (d - edits)) == char, 1 << d).otherwise(0) for d in range(width)]
+        return sum(bits[1:], bits[0])
+
+    def move(rows: Column, same: Column) -> Column:
+        after = [rows["r0"].bitwiseAND(same)]
+        for e in range(1, edits + 1):
+            fewer = rows[f"r{e - 1}"]
+            # One edit more: a replaced character, one that only b has, one that only a has.
+            edited = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(after[-1], 1))
+            after.append(rows[f"r{e}"].bitwiseAND(same).bitwiseOR(edited).bitwiseAND(F.lit((1 << width) - 1)))
+        return F.struct(*[row.alias(f"r{e}") for e, row in enumerate(after)])
+
+    start = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits).alias(f"r{e}") for e in range(edits + 1)])
+    ahead = F.length(a) - F.length(b)
+    # The outer function binds the characters of a, so that they are split once.
+    reached = F.transform(F.array(F.split(a, "")), lambda chars: F.aggregate(
+        F.transform(F.split(b, ""), lambda char, at: mask(chars, char, at)), start, move, lambda rows: rows[f"r{edits}"]))[0]
+    return F.when(F.abs(ahead) <= edits, F.call_function("shiftright", reached, ahead + edits) % 2 == 1).otherwise(False)
+
+
 def repeated_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
     """Ids of lines that lie within ``edits`` edits of an earlier, different one.
 
@@ -92,7 +123,7 @@ def repeated_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS) -> D
              for s in ("a", "b")]
     later = F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a"))
     return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .where(F.levenshtein("a_line", "b_line", edits) >= 0)
+            .where(within_edits("a_line", "b_line", edits))
             .groupBy(later.alias("line_id")).agg(F.min(F.least("a_place", "b_place")).alias("earlier_place")))
 
 
