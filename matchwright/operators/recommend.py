@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchwright.operators.ranking import best_cells
+from matchwright.operators.ranking import CELLS, LEAST_BLOCK, best_products
 from matchwright.operators.sampling import dense_index
 
 # The block kernel runs in Python workers, which need not have the package installed.
@@ -39,19 +39,14 @@ def _best_in_block(k: int):
             return pd.DataFrame({"applicant_id": [], "job_id": [], "score": []})
         postings = postings.sort_values("job_id")
         jobs = postings["job_id"].to_numpy()
-        scores = np.stack(applicants["v"]).astype(np.float64) @ np.stack(postings["v"]).astype(np.float64).T
-        for row, seen in enumerate(applicants["seen"]):
-            if seen is not None:
-                scores[row, np.searchsorted(jobs, seen)] = -np.inf
-        rows, columns = best_cells(scores, k)
-        unseen = np.isfinite(scores[rows, columns])
-        rows, columns = rows[unseen], columns[unseen]
-        return pd.DataFrame({"applicant_id": applicants["applicant_id"].to_numpy()[rows], "job_id": jobs[columns],
-                             "score": scores[rows, columns]})
+        left_out = [None if seen is None else np.searchsorted(jobs, seen) for seen in applicants["seen"]]
+        rows, columns, scores = best_products(np.stack(applicants["v"]).astype(np.float64), np.stack(postings["v"]).astype(np.float64),
+                                              k, left_out)
+        return pd.DataFrame({"applicant_id": applicants["applicant_id"].to_numpy()[rows], "job_id": jobs[columns], "score": scores})
     return fn
 
 
-def best_unseen(applicants: DataFrame, postings: DataFrame, seen: DataFrame, k: int = 10, block_size: int = 4096) -> DataFrame:
+def best_unseen(applicants: DataFrame, postings: DataFrame, seen: DataFrame, k: int = 10, block_size: int = 65536) -> DataFrame:
     """For each applicant the ``k`` postings with the greatest product of vectors, without those in ``seen``.
 
     ``applicants`` and ``postings`` have an id and a vector ``v``; ``seen`` has
@@ -60,7 +55,9 @@ def best_unseen(applicants: DataFrame, postings: DataFrame, seen: DataFrame, k:
     memory is bounded by ``block_size`` however much an applicant has seen.  Ties
     go to the smaller ``job_id``.
     """
-    chunks, blocks = (max(1, math.ceil(side.count() / block_size)) for side in (applicants, postings))
+    sizes = applicants.count(), postings.count()
+    block_size = min(block_size, max(LEAST_BLOCK, math.sqrt(sizes[0] * sizes[1] / CELLS)))
+    chunks, blocks = (max(1, math.ceil(n / block_size)) for n in sizes)
     cell = ["chunk", "block"]
 
     def part(column: str, n: int) -> F.Column:

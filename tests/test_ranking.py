@@ -68,6 +68,23 @@ def test_nearest_jobs_exact_methods_agree_with_brute_force(spark, data_dir, meth
     assert np.allclose(m["similarity"], m["similarity_w"], atol=1e-12)
 
 
+@pytest.mark.parametrize("width", [2, 64])
+def test_best_products_equal_a_full_sort(width):
+    rng = np.random.default_rng(3)
+    # Small whole numbers give ties across the whole row; normal ones need the second precision.
+    draw = (lambda shape: rng.integers(0, 3, shape).astype(float)) if width == 2 else (lambda shape: rng.normal(size=shape))
+    a, b = draw((30, width)), draw((900, width))
+    left_out = [None if row % 2 else np.arange(0, 900, row + 1) for row in range(30)]
+    s = a @ b.T
+    for row, columns in enumerate(left_out):
+        if columns is not None:
+            s[row, columns] = -np.inf
+    want = [(row, c) for row in range(30) for c in np.lexsort((np.arange(900), -s[row]))[:7] if s[row, c] > -np.inf]
+    rows, columns, values = ranking.best_products(a, b, 7, left_out, strip=8, tile=100)
+    assert list(zip(rows, columns)) == want
+    assert np.allclose(values, s[rows, columns], atol=1e-12)
+
+
 def test_approx_nearest_recall(spark, data_dir):
     base = str(data_dir / "sf0.01")
     av, jv = jobs.applicant_vectors(spark, base), jobs.job_vectors(spark, base)
