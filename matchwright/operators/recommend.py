@@ -81,6 +81,20 @@ def recommend_by_views(pairs: DataFrame, model: ALSModel, applicants: DataFrame,
 
 
 def recommend_most_viewed(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` postings with most viewers that each applicant hasn't viewed: what a model has to beat."""
-    return best_unseen(pairs.select("applicant_id").distinct().withColumn("v", F.array(F.lit(1.0))),
-                       pairs.groupBy("job_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("v")), pairs, k)
+    """The ``k`` postings with most viewers that each applicant hasn't viewed: what a model has to beat.
+
+    An applicant's list ends at most as many places down the common order as they
+    have viewed postings above its end, so only those places are looked at.
+    """
+    longest = pairs.groupBy("applicant_id").count().agg(F.max("count")).first()[0] or 0
+    top = pairs.groupBy("job_id").agg(F.count(F.lit(1)).cast("double").alias("score")).orderBy(F.desc("score"), "job_id").limit(longest + k)
+    top = top.withColumn("place", F.row_number().over(Window.orderBy(F.desc("score"), "job_id"))).persist()
+    order = Window.partitionBy("applicant_id").orderBy("place")
+    seen = pairs.join(top, "job_id").select("applicant_id", "place")
+    # Viewed postings with fewer than k others above them; the list reaches one place further for each.
+    passed = (seen.withColumn("above", F.col("place") - F.row_number().over(order)).where(F.col("above") < k)
+              .groupBy("applicant_id").agg(F.count(F.lit(1)).alias("passed")))
+    places = (pairs.select("applicant_id").distinct().join(passed, "applicant_id", "left")
+              .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("passed", F.lit(0)).cast("int")))))
+    return (places.join(seen, ["applicant_id", "place"], "left_anti").join(top, "place")
+            .withColumn("rank", F.row_number().over(order)).select("applicant_id", "job_id", "score", "rank"))

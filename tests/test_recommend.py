@@ -33,6 +33,17 @@ def test_most_viewed_leaves_out_what_was_seen(spark):
     assert got == {(1, 1): (7, 1.0), (2, 1): (7, 1.0), (3, 1): (6, 2.0)}
 
 
+def test_most_viewed_lists_need_no_scores_of_all_pairs(spark):
+    draw = random.Random(2)
+    seen = {(a, j) for a in range(30) for j in range(40) if a == 0 or draw.random() < (0.9 if a < 5 else 0.1)}
+    viewers = {j: sum((a, j) in seen for a in range(30)) for j in range(40)}
+    want = [(a, j, float(viewers[j]), rank) for a in {a for a, _ in seen}
+            for rank, j in enumerate(sorted((j for j in viewers if (a, j) not in seen), key=lambda j: (-viewers[j], j))[:4], 1)]
+    got = recommend_most_viewed(spark.createDataFrame(sorted(seen), "applicant_id long, job_id long"), 4)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    assert "CoGroup" not in got._jdf.queryExecution().toString()
+
+
 def test_recommendations_find_later_views(spark, data_dir, tmp_path):
     base = str(data_dir / "sf0.1")
     got = behaviour.recommendations_from_views(spark, base, out_root=str(tmp_path))
