@@ -111,3 +111,15 @@ def test_boosted_trees_beat_the_majority_class_on_holdout(spark, data_dir):
     accuracy = (out["prediction"] == out["label"]).mean()
     majority = max(out["label"].mean(), 1 - out["label"].mean())
     assert accuracy > majority
+
+
+def test_boosting_reads_counted_rows(spark, monkeypatch):
+    rows = spark.range(20_000).select(
+        (F.rand(1)).alias("embedding_similarity"), (F.col("id") % 2).cast("int").alias("location_match"),
+        F.lit(3.0).alias("exp_years_total"), F.lit(10).alias("exp_recency_days"))
+    rows = rows.withColumn("label", (F.col("embedding_similarity") > 0.5).cast("int")).persist()
+    read, fit = [], model.GBTClassifier._fit
+    monkeypatch.setattr(model.GBTClassifier, "_fit", lambda self, data: read.append(data.agg(F.count("*"), F.sum("weight")).first()) or fit(self, data))
+    scored = model.apply_model(model.fit_boosted_trees(rows, max_iter=3), rows)
+    assert read[0][0] <= 200 and read[0][1] == 20_000
+    assert scored.where("prediction = label").count() > 19_000
