@@ -104,3 +104,11 @@ def test_recall_report_and_trained_top_k(spark, data_dir):
     top = jobs.top_jobs_per_applicant_trained(spark, base, k=3).toPandas()
     assert top.groupby("applicant_id")["rank"].max().le(3).all()
     assert not top.duplicated(["applicant_id", "job_id"]).any()
+
+
+def test_recall_report_gathers_the_vectors_once(spark, data_dir, monkeypatch):
+    searched = []
+    search = ranking.nearest_jobs
+    monkeypatch.setattr(ranking, "nearest_jobs", lambda av, jv, k: searched.extend([av, jv]) or search(av, jv, k))
+    jobs.approx_nearest_jobs_recall(spark, str(data_dir / "sf0.001"), k=2)
+    assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in searched)
