@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from matchwright.plans.behaviour import match_features_point_in_time
 from matchwright.plans.jobs import labeled_pairs_by_views
 
 
@@ -14,3 +15,8 @@ def codecs(folder: str) -> set[str]:
 def test_labeled_pairs_by_views_are_stored_small(spark, data_dir, tmp_path):
     labeled_pairs_by_views(spark, str(data_dir / "sf0.001"), out_root=str(tmp_path))
     assert codecs(f"{tmp_path}/pairs") == {"ZSTD"}
+
+
+def test_features_when_viewed_are_stored_small(spark, data_dir, tmp_path):
+    match_features_point_in_time(spark, str(data_dir / "sf0.001"), str(tmp_path / "features"))
+    assert codecs(f"{tmp_path}/features") == {"ZSTD"}
