@@ -75,3 +75,15 @@ def test_control_totals_equal_plain_counts(spark):
     got = {(r.table_name, r.column_name): tuple(r)[2:] for r in quality.control_totals({"t": table, "none": table.limit(0).select("key")}).collect()}
     assert got == {("t", "id"): ("bigint", 4, 1, 2, None), ("t", "key"): ("string", 4, 1, 2, 6), ("t", "n"): ("string", 4, 0, 3, 300),
                    ("none", "key"): ("string", 0, 0, 0, 0)}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_several_files_stay_where_they_are(spark, tmp_path):
+    spark.range(300).repartition(3).write.parquet(str(tmp_path / "jobs.parquet"))
+    table = read_table(spark, str(tmp_path), "jobs", with_order=True)
+    assert table.select("src_order").distinct().count() == 300
+    # A list given to Spark would need Python workers.
+    assert "hashpartitioning" not in plan_of(table) and "ExistingRDD" not in plan_of(table)
