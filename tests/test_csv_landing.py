@@ -87,3 +87,12 @@ def test_rows_of_several_files_stay_where_they_are(spark, tmp_path):
     assert table.select("src_order").distinct().count() == 300
     # A list given to Spark would need Python workers.
     assert "hashpartitioning" not in plan_of(table) and "ExistingRDD" not in plan_of(table)
+
+
+def test_rejected_export_needs_no_python_workers(spark, odd_lines):
+    assert "ExistingRDD" not in plan_of(csv.read_csv_or_empty(spark, odd_lines, ["a", "b"]))
+
+
+def test_lines_can_be_counted(spark, odd_lines):
+    read = csv.read_csv_tolerant(spark, odd_lines)
+    assert read.count() == len(read.collect())
