@@ -119,5 +119,6 @@ def test_backtest_keeps_parts_apart_and_saves_the_better_model(spark, data_dir,
     train, test = (spark.read.parquet(str(tmp_path / part)) for part in ("train", "test"))
     assert train.join(test, ["applicant_id", "job_id"]).count() == 0
     assert abs(test.where("label = 0").count() - 3 * late) <= 1 and train.where("label = 1").count() == early
+    assert spark.read.parquet(str(tmp_path / "negatives")).count() == 3 * (early + late)
     chosen = apply_model(load_model(str(tmp_path / "model")), test)
     assert auc(chosen) == max(r.auc for r in rows.values())
