@@ -98,6 +98,14 @@ def test_busy_applicant_is_spread_over_cells(spark):
     assert paired_blocks(busy, block=1000).groupBy(*CELL).count().agg(F.max("count")).first()[0] < 2500
 
 
+def test_pairs_bring_what_is_told_of_their_postings(spark):
+    seen = spark.range(40).selectExpr("id % 4 as applicant_id", "id as job_id", "cast(id * id as int) as n")
+    for block in (512, 3):
+        pairs = common_viewers(seen, block).collect()
+        assert len(pairs) == 4 * len(list(combinations(range(10), 2)))
+        assert all(p.a < p.b and (p.a_n, p.b_n) == (p.a ** 2, p.b ** 2) for p in pairs)
+
+
 def test_auc_counts_ties_half(spark):
     draw = random.Random(3)
     rows = [(draw.randrange(2), draw.choice([0.0, 0.5, 1.0, draw.random()])) for _ in range(400)]
