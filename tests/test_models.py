@@ -52,6 +52,21 @@ def test_logistic_fit_matches_penalized_newton_solve(spark):
         assert got[name] == pytest.approx(w, rel=1e-4, abs=1e-7), name
 
 
+def test_logistic_fit_is_exact_and_keeps_no_rows(spark):
+    x, y = synthetic(3000, 4)
+    df = spark.createDataFrame([tuple(map(float, r)) + (int(t),) for r, t in zip(x, y)], ", ".join(f"{c} double" for c in FEATURE_ORDER) + ", label int")
+    got = [r["coefficient"] for r in model.coefficient_table(spark, model.fit_logistic(df)).collect()]
+    assert got == pytest.approx(list(newton_logistic(x, y)), rel=1e-9)
+
+
+def test_logistic_fit_of_one_class_and_of_rows_with_gaps(spark):
+    schema = ", ".join(f"{c} double" for c in FEATURE_ORDER) + ", label int"
+    only = spark.createDataFrame([(0.1, 0.0, 2.0, 5.0, 1), (0.4, 1.0, 3.0, 9.0, 1)], schema)
+    assert {r["match_probability"] for r in model.apply_model(model.fit_logistic(only), only).collect()} == {1.0}
+    with pytest.raises(ValueError, match="1 of 2 training rows"):
+        model.fit_logistic(spark.createDataFrame([(None, 0.0, 2.0, 5.0, 1), (0.4, 1.0, 3.0, 9.0, 0)], schema))
+
+
 def test_fixed_scoring_and_prediction_threshold(spark):
     df = spark.createDataFrame([(0.4, 0, 0.0, 0, 1), (0.2, 1, 10.0, 100, 2), (0.0, 0, 0.0, 9999, 3)],
                                "embedding_similarity double, location_match int, exp_years_total double, "
