@@ -47,6 +47,17 @@ def test_global_negatives_exact_distinct_and_disjoint(spark, data_dir):
     assert sorted(map(tuple, other.select(*labels.PAIR).collect())) != sorted(map(tuple, neg.select(*labels.PAIR).collect()))
 
 
+def test_global_negatives_are_not_shuffled(spark, monkeypatch):
+    # Made-up pools over several cells, of which most pairs are wanted.
+    monkeypatch.setattr(sampling, "SIDE", 20)
+    pos = spark.createDataFrame([(str(i), str(i), 1) for i in range(40)], "applicant_id string, job_id string, label int")
+    out = sampling.negatives_global(pos, ids(spark, "applicant_id", range(50)), ids(spark, "job_id", range(60)), wanted=2900)
+    above = out._jdf.queryExecution().toString().split("== Physical Plan ==")[1].split("FlatMapGroupsInArrow")
+    assert len(above) > 1 and "Exchange" not in above[0]
+    rows = {(r["applicant_id"], r["job_id"]) for r in out.collect()}
+    assert len(rows) == out.count() == 2900 and all(a != j or int(a) >= 40 for a, j in rows)
+
+
 def test_per_applicant_negatives_example(spark):
     views = spark.createDataFrame([(1, 1), (1, 99)], "applicant_id bigint, job_id bigint")
     out = sampling.negatives_per_applicant(views, ids(spark, "job_id", [1, 2, 3]), k=5)
