@@ -107,6 +107,13 @@ def test_split_sizes_and_partition_independence(spark):
     assert a == b
 
 
+def test_split_can_be_read_again_at_little_cost(spark):
+    out = sampling.train_test_split(spark.range(1000), ["id"], 0.2, 42)
+    plan = out._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert "Exchange" not in plan and "Window" not in plan
+    assert out.where("split = 'test'").count() == 200
+
+
 def test_split_exact_size_on_tables(spark, data_dir):
     out = jobs.train_test_split(spark, str(data_dir / "sf0.01")).persist()
     n = out.count()
